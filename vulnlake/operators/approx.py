@@ -1,7 +1,9 @@
 """Sketch-based figures over the whole catalog: distinct counts, quantiles and heavy vendors.
 
-HyperLogLog++ and the quantile summary are mergeable sketches of fixed size, so each is one
-aggregate pass with no shuffle of raw values, whatever the catalog's size.
+Distinct counts use Spark's DataSketches HLL aggregate, whose state is one compact binary
+sketch per task (the classic HyperLogLog++ aggregate expands every register word into its own
+buffer field, which makes high precision very slow). Sketches and the quantile summary are
+mergeable and of fixed size, so each figure is one pass with no shuffle of raw values.
 """
 
 from __future__ import annotations
@@ -14,18 +16,23 @@ from pyspark.sql import functions as F
 from vulnlake.functions import entry_key
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
-# Relative standard deviation of the distinct-count sketch; three deviations stay under 2%.
-DISTINCT_RSD = 0.006
+# log2 of the HLL sketch's register count: 2^16 registers give about 0.4% standard error.
+HLL_LG_K = 16
 # Quantile sketch accuracy: rank error at most count / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_counts(bronze: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: F.Column, lg_k: int = HLL_LG_K) -> F.Column:
+    """Approximate count of distinct non-null values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_distinct_counts(bronze: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct vendors, products (by name) and entries (by entry key); nulls never count."""
     return bronze.agg(
-        F.approx_count_distinct("vendorProject", rsd).alias("vendors"),
-        F.approx_count_distinct("product", rsd).alias("products"),
-        F.approx_count_distinct(entry_key(F.col("cveID")), rsd).alias("entries"),
+        approx_distinct(F.col("vendorProject"), lg_k).alias("vendors"),
+        approx_distinct(F.col("product"), lg_k).alias("products"),
+        approx_distinct(entry_key(F.col("cveID")), lg_k).alias("entries"),
     )
 
 
