@@ -34,3 +34,22 @@ def safe_pearson(a: Column, b: Column) -> Column:
     return F.try_divide(
         F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
     )
+
+
+def exact_stddev_samp(col: Column | str, scale: int = 1) -> Column:
+    """Sample standard deviation from exact decimal sums, for values with at most ``scale`` decimals.
+
+    ``stddev_samp`` merges floating-point moments in partition order, so a deviation that is
+    exactly on a rounding boundary (1.625 for sixteen scores) can land either side of it. Here
+    the count, sum and sum of squares are exact decimals, the variance's numerator
+    ``n * sum(x^2) - sum(x)^2`` is exact, and only the final division and square root round.
+    Null for fewer than two values.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    x = c.cast(f"decimal(20,{scale})")
+    n = F.count(x)
+    s1 = F.sum(x)
+    s2 = F.sum(x * x)
+    numerator = (n.cast("decimal(20,0)") * s2 - s1 * s1).cast("double")
+    denominator = (n * (n - F.lit(1))).cast("double")
+    return F.when(n >= 2, F.sqrt(F.greatest(numerator, F.lit(0.0)) / denominator))

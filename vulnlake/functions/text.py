@@ -15,8 +15,22 @@ MISSING_MARKERS = (
 _EDGE_WHITESPACE = r"^\s+|\s+$"
 
 
-def null_if_missing(col: Column) -> Column:
-    """Null when the whole value is one of ``MISSING_MARKERS``, else the value unchanged."""
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_MARKER_LIST = ", ".join(_sql_string(m) for m in MISSING_MARKERS)
+
+
+def null_if_missing(col: Column | str) -> Column:
+    """Null when the whole value is one of ``MISSING_MARKERS``, else the value unchanged.
+
+    Given a column name, the test is built as one SQL expression, which keeps building a wide
+    projection to a single call into the JVM per column.
+    """
+    if isinstance(col, str):
+        name = "`" + col.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({_MARKER_LIST}) THEN CAST(NULL AS STRING) ELSE {name} END")
     return F.when(col.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(col)
 
 

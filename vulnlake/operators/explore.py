@@ -142,14 +142,16 @@ def latest_years(df: DataFrame, n: int = 3) -> DataFrame:
 def default_view_risk_mix(silver: DataFrame, n: int = 3) -> DataFrame:
     """Risk mix of the dashboard's opening view (the latest ``n`` years), with view totals."""
     view = latest_years(silver, n)
-    totals = view.agg(F.count(F.lit(1)).alias("view_rows"), F.count_distinct("vendor").alias("view_vendors"))
+    totals = view.agg(
+        F.struct(F.count(F.lit(1)).alias("rows"), F.count_distinct("vendor").alias("vendors"))
+    ).scalar()
     per_risk = view.groupBy("risk_level").agg(F.count(F.lit(1)).alias("count"))
     return per_risk.select(
         "risk_level",
         "count",
-        percent_of(F.col("count"), totals.select("view_rows").scalar(), 1).alias("percent"),
-        totals.select("view_rows").scalar().alias("view_rows"),
-        totals.select("view_vendors").scalar().alias("view_vendors"),
+        percent_of(F.col("count"), totals["rows"], 1).alias("percent"),
+        totals["rows"].alias("view_rows"),
+        totals["vendors"].alias("view_vendors"),
     )
 
 
@@ -272,3 +274,54 @@ def longest_deadline_vendors(silver: DataFrame, k: int = 10) -> DataFrame:
         F.avg("days_to_due").alias("mean_days_to_due")
     )
     return means.orderBy(F.col("mean_days_to_due").desc_nulls_last(), F.col("vendor").asc()).limit(k)
+
+
+# ---------------------------------------------------------------- charts of a saved view
+
+def _top_per_view(counts: DataFrame, key: str, k: int) -> DataFrame:
+    rank = Window.partitionBy("view_id").orderBy(F.col("count").desc(), F.col(key).asc())
+    return (
+        counts.withColumn("rn", F.row_number().over(rank))
+        .where(F.col("rn") <= k)
+        .select("view_id", key, F.col("count").cast("bigint").alias("count"))
+    )
+
+
+def facet_view_risk_mix(silver: DataFrame, views: DataFrame) -> DataFrame:
+    """Per saved view and risk level present in it: rows and percent share of the view (1 place)."""
+    counts = with_view_ids(facet_groups(silver), views).groupBy("view_id", "risk_level").agg(
+        F.sum("rows").alias("count")
+    )
+    view_total = F.sum("count").over(Window.partitionBy("view_id"))
+    return counts.select(
+        "view_id", "risk_level", F.col("count").cast("bigint").alias("count"),
+        percent_of(F.col("count"), view_total, 1).alias("percent"),
+    )
+
+
+def facet_view_yearly_risk_counts(silver: DataFrame, views: DataFrame) -> DataFrame:
+    """Per saved view: rows per (year added, risk level) pair that occurs in it."""
+    return (
+        with_view_ids(facet_groups(silver), views)
+        .groupBy("view_id", "year_added", "risk_level")
+        .agg(F.sum("rows").cast("bigint").alias("count"))
+    )
+
+
+def facet_view_ransomware_vendors(silver: DataFrame, views: DataFrame, k: int = 10) -> DataFrame:
+    """Per saved view, the ``k`` vendors with the most ransomware-linked rows kept by it."""
+    counts = (
+        with_view_ids(facet_groups(silver).where(F.col("vendor").isNotNull() & (F.col("ransomware") > 0)), views)
+        .groupBy("view_id", "vendor")
+        .agg(F.sum("ransomware").alias("count"))
+    )
+    return _top_per_view(counts, "vendor", k)
+
+
+def facet_view_top_cwes(silver: DataFrame, views: DataFrame, k: int = 20) -> DataFrame:
+    """Per saved view, the ``k`` most listed weakness tokens among the rows it keeps."""
+    facets = ("year_added", "risk_level", "ransomware_known", "vendor")
+    tokens = explode_cwes(silver, keep=facets).where(F.col("cwe").isNotNull())
+    groups = tokens.groupBy(*facets, "cwe").agg(F.count(F.lit(1)).alias("rows"))
+    counts = with_view_ids(groups, views).groupBy("view_id", "cwe").agg(F.sum("rows").alias("count"))
+    return _top_per_view(counts, "cwe", k)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions import percent_of, round_half_even, safe_pearson
+from vulnlake.functions import exact_stddev_samp, percent_of, round_half_even, safe_pearson
 from vulnlake.operators.features import RISK_ORDER, explode_cwes
 
 CORRELATION_METRICS = (
@@ -33,7 +33,7 @@ def vendor_summary(silver: DataFrame) -> DataFrame:
             F.count("cve_id").alias("cve_id_count"),
             F.avg("cvss_score").alias("mean"),
             F.max("cvss_score").alias("max"),
-            F.stddev_samp("cvss_score").alias("std"),
+            exact_stddev_samp("cvss_score", 1).alias("std"),
             F.count_if(F.col("is_critical")).alias("is_critical_sum"),
             F.count_if(F.col("is_ransomware")).alias("is_ransomware_sum"),
             F.avg("days_to_due").alias("due"),

@@ -173,8 +173,8 @@ def score_histogram(silver: DataFrame, bins: int = 20, value: str = "cvss_score"
         "mean_score",
         "median_score",
     )
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    edges = bounds.select(F.struct("lo", "hi")).scalar()
+    lo, hi = edges["lo"], edges["hi"]
     idx = F.floor((v - lo) * F.lit(float(bins)) / (hi - lo)).cast("int") + 1
     counts = (
         silver.where(v.isNotNull())

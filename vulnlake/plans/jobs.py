@@ -337,3 +337,20 @@ def cwe_cooccurrence_components_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def ransomware_use_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.ransomware_use_model(feed(spark, tables_dir), release_table(spark, tables_dir))
+
+
+def facet_view_risk_mix_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return explore.facet_view_risk_mix(rows(spark, tables_dir, as_of), facet_views(spark, tables_dir))
+
+
+def facet_view_yearly_risk_counts_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return explore.facet_view_yearly_risk_counts(rows(spark, tables_dir, as_of), facet_views(spark, tables_dir))
+
+
+def facet_view_ransomware_vendors_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF,
+                                      k: int = 10) -> DataFrame:
+    return explore.facet_view_ransomware_vendors(rows(spark, tables_dir, as_of), facet_views(spark, tables_dir), k)
+
+
+def facet_view_top_cwes_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    return explore.facet_view_top_cwes(rows(spark, tables_dir, as_of), facet_views(spark, tables_dir), k)

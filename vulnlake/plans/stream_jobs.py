@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vulnlake import DEFAULT_AS_OF
 from vulnlake.plans.jobs import feed, release_table
-from vulnlake.session import ship_package
 from vulnlake.sources.storage import join_path, new_work_dir
 from vulnlake.streaming import queries as q
 from vulnlake.streaming.feed import EpochSink, replay
 
-RELEASES_PER_LANDING = 64
+RELEASES_PER_LANDING = 140
 
 
 def _workspace(spark: SparkSession, name: str) -> tuple[str, str]:
-    ship_package(spark)
     root = new_work_dir(spark, name)
     return root, join_path(root, "landing")
 

@@ -1,7 +1,11 @@
 """A SparkSession configured for vulnlake jobs.
 
 Adaptive execution re-plans joins and partition counts from measured sizes and splits skewed
-join partitions; the session time zone is pinned to UTC so dates never depend on the host.
+join partitions; the session time zone is pinned to UTC so dates never depend on the host;
+streaming state lives in RocksDB with changelog checkpoints, so per-entry state can exceed
+memory and each batch checkpoints only what changed. Capturing Python call sites for error
+messages costs two JVM round trips per column function, which dominates building wide plans,
+so it is off.
 """
 
 from __future__ import annotations
@@ -16,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -28,40 +36,3 @@ def build_session(master: str | None = None, app_name: str = "vulnlake", conf: d
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``vulnlake`` importable on executors for jobs that run Python there.
-
-    Grouped-state streaming functions are pickled by reference, so executors must import this
-    package. The package is zipped into a fresh folder under the shared root and added with
-    ``addPyFile`` once per application; clusters that install the package everywhere can skip it.
-    """
-    import os
-    import zipfile
-
-    from vulnlake.sources.storage import new_work_dir
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "python-package")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    local_target = target if "://" not in target else None
-    if local_target is None:
-        return
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "vulnlake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import null_if_missing
+from vulnlake.sources.storage import file_size
 
 # The eleven catalog fields, under the header names of a delivered release file.
 CATALOG_FIELDS = (
@@ -50,14 +51,36 @@ def to_bronze(raw: DataFrame) -> DataFrame:
     for name in DELIVERY_FIELDS:
         src = by_lower.get(name.lower())
         cols.append((F.col(src) if src else F.lit(None)).cast("bigint").alias(name))
+    text_typed = raw.select(
+        *[F.col(c) for c in raw.columns if c.lower() not in {f.lower() for f in CATALOG_FIELDS}],
+        *[F.col(by_lower[name.lower()]).cast("string").alias(name) for name in CATALOG_FIELDS],
+    )
     for name in CATALOG_FIELDS:
-        cols.append(null_if_missing(F.col(by_lower[name.lower()]).cast("string")).alias(name))
-    return raw.select(*cols)
+        cols.append(null_if_missing(name).alias(name))
+    return text_typed.select(*cols)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = 8 << 20) -> DataFrame:
+    """Spread a scan of a few large files over the cluster's cores.
+
+    A feed written as one file with one row group is read by a single task, which would then do
+    all per-row work alone. When the scan has fewer files than the cluster runs tasks at once
+    and holds at least ``min_bytes``, it is repartitioned round-robin; a feed of many files, or
+    a small one (where a shuffle costs more than it saves), is left as scanned. Only the file
+    listing is consulted, so no query is planned or run.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= target:
+        return df
+    if sum(file_size(df.sparkSession, f) for f in files) < min_bytes:
+        return df
+    return df.repartition(target)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivered feed stored as Parquet (one row per delivered line) as bronze rows."""
-    return to_bronze(spark.read.parquet(path))
+    return to_bronze(spread(spark.read.parquet(path)))
 
 
 def read_catalog_csv(spark: SparkSession, path: str, release_id: int | None = None) -> DataFrame:

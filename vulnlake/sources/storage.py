@@ -66,6 +66,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """Length in bytes of one file."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return int(fs.getFileStatus(jpath).getLen())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _hadoop_fs(spark, path)

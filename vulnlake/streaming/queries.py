@@ -10,14 +10,11 @@ publication order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vulnlake import DEFAULT_AS_OF
 from vulnlake.functions import entry_key
@@ -71,93 +68,68 @@ def weekly_additions_result(spark: SparkSession, sink: EpochSink) -> DataFrame:
     return snapshots.where(F.col("epoch") == last).select("week_start", "additions", "late_dropped")
 
 
-# ---------------------------------------------------------------- first-seen state per entry
+# ---------------------------------------------------------------- first delivery per entry
 
 ALERT_SCHEMA = "cve_id string, release_id bigint, line_no bigint, vendor string, newly_listed boolean"
-ALERT_STATE = "first_release bigint, first_line bigint, alerted boolean"
 
 
-def _first_row(pdf: pd.DataFrame) -> pd.Series:
-    return pdf.sort_values(["release_id", "line_no"], kind="mergesort").iloc[0]
+def entry_firsts(stream: DataFrame) -> DataFrame:
+    """Streaming per entry key: its first delivered line and its first line delivered as known use.
 
-
-def alert_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Raise one alert for an entry the first time it arrives as known ransomware use.
-
-    State per entry: its first delivered line and whether it has alerted. Rows of a batch are
-    read chunk by chunk and only the earliest row and earliest known row are kept.
+    A streaming aggregation: partial minimums are taken before the shuffle, and the state store
+    keeps three small values per entry. Each position carries the micro-batch timestamp it
+    arrived in (``current_timestamp`` is fixed per micro-batch and restored on replay), and
+    ``last_batch`` is the newest batch that touched the key, so an output row shows whether
+    its first line or first known line arrived in the current batch.
     """
-    first = None
-    first_known = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        head = _first_row(pdf)
-        if first is None or (head["release_id"], head["line_no"]) < (first["release_id"], first["line_no"]):
-            first = head
-        known = pdf[pdf["known"]]
-        if not known.empty:
-            k = _first_row(known)
-            if first_known is None or (k["release_id"], k["line_no"]) < (first_known["release_id"], first_known["line_no"]):
-                first_known = k
-    if state.exists:
-        first_release, first_line, alerted = state.get
-    else:
-        first_release, first_line, alerted = int(first["release_id"]), int(first["line_no"]), False
-    if not alerted and first_known is not None:
-        pos = (int(first_known["release_id"]), int(first_known["line_no"]))
-        state.update((first_release, first_line, True))
-        yield pd.DataFrame(
-            {
-                "cve_id": [key[0]],
-                "release_id": [pos[0]],
-                "line_no": [pos[1]],
-                "vendor": [first_known["vendorProject"]],
-                "newly_listed": [pos == (first_release, first_line)],
-            }
-        )
-    else:
-        state.update((first_release, first_line, alerted))
-
-
-def ransomware_alerts_writer(spark: SparkSession, landing: str, checkpoint: str, sink: EpochSink) -> DataStreamWriter:
-    rows = read_landed(spark, landing).select(
+    known = F.coalesce(F.col("knownRansomwareCampaignUse") == F.lit(KNOWN), F.lit(False))
+    rows = stream.select(
         entry_key(F.col("cveID")).alias("cve_id"),
         "release_id",
         "line_no",
-        "vendorProject",
-        F.coalesce(F.col("knownRansomwareCampaignUse") == F.lit(KNOWN), F.lit(False)).alias("known"),
+        F.col("vendorProject").alias("vendor"),
+        known.alias("known"),
+        F.current_timestamp().alias("batch"),
     )
-    alerts = rows.groupBy("cve_id").applyInPandasWithState(
-        alert_once, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return (
-        alerts.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: sink.write(df, epoch))
+    return rows.groupBy("cve_id").agg(
+        F.min(F.struct("release_id", "line_no", "batch")).alias("first"),
+        F.min(F.when(F.col("known"), F.struct("release_id", "line_no", "vendor", "batch"))).alias("first_known"),
+        F.max("batch").alias("last_batch"),
     )
 
 
-def ransomware_alerts_result(spark: SparkSession, sink: EpochSink) -> DataFrame:
-    return sink.read_all(spark, ALERT_SCHEMA).drop("epoch")
+def new_alerts(updates: DataFrame) -> DataFrame:
+    """Alerts raised in this batch: entries whose first known line arrived in it."""
+    fk = F.col("first_known")
+    return updates.where(fk.isNotNull() & (fk["batch"] == F.col("last_batch"))).select(
+        "cve_id",
+        fk["release_id"].alias("release_id"),
+        fk["line_no"].alias("line_no"),
+        fk["vendor"].alias("vendor"),
+        ((fk["release_id"] == F.col("first.release_id")) & (fk["line_no"] == F.col("first.line_no"))).alias(
+            "newly_listed"
+        ),
+    )
 
 
-FIRST_SEEN_SCHEMA = "cve_id string, release_id bigint"
+def ransomware_alerts_writer(spark: SparkSession, landing: str, checkpoint: str, sink: EpochSink) -> DataStreamWriter:
+    return (
+        entry_firsts(read_landed(spark, landing))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, epoch: sink.write(new_alerts(df), epoch))
+    )
 
 
-def first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an entry once, with the release it was first delivered in."""
-    if state.exists:
-        return
-    first_release = None
-    for pdf in batches:
-        if not pdf.empty:
-            m = int(pdf["release_id"].min())
-            first_release = m if first_release is None else min(first_release, m)
-    if first_release is None:
-        return
-    state.update((first_release,))
-    yield pd.DataFrame({"cve_id": [key[0]], "release_id": [first_release]})
+def ransomware_alerts_result(spark: SparkSession, sink: EpochSink) -> DataFrame:
+    """Every alert once (the earliest epoch's, should a key ever be written twice)."""
+    alerts = sink.read_all(spark, ALERT_SCHEMA)
+    first_epoch = Window.partitionBy("cve_id").orderBy("epoch")
+    return (
+        alerts.withColumn("rn", F.row_number().over(first_epoch))
+        .where(F.col("rn") == 1)
+        .select("cve_id", "release_id", "line_no", "vendor", "newly_listed")
+    )
 
 
 # ---------------------------------------------------------------- running totals
@@ -176,15 +148,17 @@ def release_counts_writer(spark: SparkSession, landing: str, checkpoint: str, si
 
 def new_entries_writer(spark: SparkSession, landing: str, checkpoint: str, sink: EpochSink) -> DataStreamWriter:
     """Per micro-batch, entries delivered for the first time, counted per release."""
-    keys = read_landed(spark, landing).select(entry_key(F.col("cveID")).alias("cve_id"), "release_id")
-    firsts = keys.groupBy("cve_id").applyInPandasWithState(
-        first_seen, FIRST_SEEN_SCHEMA, "first_release bigint", "append", GroupStateTimeout.NoTimeout
-    )
-
     def per_batch(df: DataFrame, epoch: int) -> None:
-        sink.write(df.groupBy("release_id").agg(F.count(F.lit(1)).alias("new_entries")), epoch)
+        fresh = df.where(F.col("first.batch") == F.col("last_batch"))
+        sink.write(fresh.groupBy(F.col("first.release_id").alias("release_id")).agg(
+            F.count(F.lit(1)).alias("new_entries")), epoch)
 
-    return firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+    return (
+        entry_firsts(read_landed(spark, landing))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(per_batch)
+    )
 
 
 def release_totals_result(spark: SparkSession, releases: DataFrame, counts: EpochSink, entries: EpochSink) -> DataFrame:
