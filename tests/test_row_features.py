@@ -123,3 +123,22 @@ def test_vendor_windows(spark):
 def test_missing_markers_are_exact(spark):
     got = bronze(spark, [{"notes": v} for v in ("N/A", " N/A", "Null", "null", "NaN", "nan ")]).collect()
     assert [r["notes"] for r in got] == [None, " N/A", "Null", None, None, "nan "]
+
+
+def test_validation_rules(spark):
+    from vulnlake.operators.releases import quarantine, with_broken_rules
+
+    # Made-up malformed rows, one per rule, plus a clean one.
+    rows = [
+        {},
+        {"cveID": "cve-2024-0001"},
+        {"cveID": "CVE-2024-0001\n"},
+        {"cveID": "CVE-2024-001"},
+        {"dueDate": "TBD"},
+        {"knownRansomwareCampaignUse": "known"},
+        {"knownRansomwareCampaignUse": None, "vendorProject": None},
+        {"dueDate": None},
+    ]
+    got = sorted((r["line_no"], r["rule"]) for r in quarantine(with_broken_rules(bronze(spark, rows))).collect())
+    assert got == [(2, "cve_id"), (3, "cve_id"), (4, "cve_id"), (5, "due_date"), (6, "ransomware"),
+                   (7, "ransomware"), (7, "vendor")]

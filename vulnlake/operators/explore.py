@@ -70,6 +70,27 @@ def facet_predicate(
     return F.coalesce(cond, F.lit(False))
 
 
+def filter_by_facets(
+    df: DataFrame,
+    years: Sequence[int] | None = None,
+    risk_levels: Sequence[str] | None = None,
+    ransomware: str = "all",
+    vendor_names: Sequence[str] | None = None,
+) -> DataFrame:
+    """The rows one facet selection keeps (the dashboard's sidebar filter)."""
+    return df.where(facet_predicate(years, risk_levels, ransomware, vendor_names))
+
+
+def view_kpis(view: DataFrame) -> DataFrame:
+    """Sidebar figures of one filtered view: rows, distinct vendors, critical and ransomware rows."""
+    return view.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("vendor").alias("distinct_vendors"),
+        F.count_if("is_critical").alias("critical_count"),
+        F.count_if("is_ransomware").alias("ransomware_count"),
+    )
+
+
 def _view_ids(views: Sequence[Row]) -> Column:
     hits = [
         F.when(facet_predicate(v["years"], v["risk_levels"], v["ransomware"], v["vendor_names"]), F.lit(v["view_id"]))

@@ -1,9 +1,11 @@
 """Scoring newly delivered entries for likely ransomware use, learned from earlier releases.
 
-The features are words of the vendor, product and title, the vendor as a whole, and each
-listed weakness id, hashed into a fixed-width sparse vector; a logistic regression is fitted
-with Spark ML (distributed L-BFGS), so training and scoring scale with the catalog. Ransomware
-use itself and the free-text notes are never features.
+The features are the vendor as a whole, the words of the title (which name the kind of flaw)
+and each listed weakness id, hashed into a fixed-width sparse vector; a regularized logistic
+regression is fitted with Spark ML (distributed L-BFGS), so training and scoring scale with the
+catalog. Words of product names and descriptions, and vendor-by-title interactions, were tried
+and scored worse on later releases. Ransomware use itself and the free-text notes are never
+features.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from vulnlake.operators.features import cwe_tokens
 
 LABELS = {"Known": 1.0, "Unknown": 0.0}
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 _WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -46,17 +48,11 @@ def with_tokens(df: DataFrame) -> DataFrame:
         lambda t: F.concat(F.lit("cwe="), F.upper(t)),
     )
     vendor = F.array(F.concat(F.lit("vendor="), F.coalesce(F.col("vendorProject"), F.lit(""))))
-    tokens = F.concat(
-        vendor,
-        _words("vendorProject", "v:"),
-        _words("product", "p:"),
-        _words("vulnerabilityName", "n:"),
-        F.coalesce(cwes, F.array().cast("array<string>")),
-    )
+    tokens = F.concat(vendor, _words("vulnerabilityName", "n:"), F.coalesce(cwes, F.array().cast("array<string>")))
     return df.withColumn("tokens", tokens)
 
 
-def fit(train: DataFrame, reg: float = 0.01, max_iter: int = 50) -> PipelineModel:
+def fit(train: DataFrame, reg: float = 0.1, max_iter: int = 30) -> PipelineModel:
     """Fit the hashed-token logistic regression on labelled training rows."""
     pipeline = Pipeline(
         stages=[

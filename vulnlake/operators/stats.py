@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions import percent_of, round_half_even
+from vulnlake.functions import exact_stddev_samp, percent_of, round_half_even
 
 NUMERIC_METRICS = ("cvss_score", "days_to_due", "days_since_added", "cwe_count")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -54,7 +54,7 @@ def describe_numeric(silver: DataFrame, metrics: Sequence[str] = NUMERIC_METRICS
         aggs += [
             F.count(v).alias(f"{m}__count"),
             F.avg(v).alias(f"{m}__mean"),
-            F.stddev_samp(v).alias(f"{m}__std"),
+            exact_stddev_samp(v, 1).alias(f"{m}__std"),
             F.min(v).alias(f"{m}__min"),
             F.percentile(v, list(QUARTILES)).alias(f"{m}__q"),
             F.max(v).alias(f"{m}__max"),
