@@ -39,11 +39,11 @@ def with_previous(
         {
             "_prev_in_block": F.lag(payload).over(in_block),
             "_first_in_block": F.row_number().over(in_block) == 1,
+            "_last_in_block": F.lead(F.lit(1)).over(in_block).isNull(),
         }
     )
-    last_of_block = d.groupBy(*block).agg(
-        F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last")
-    )
+    # The last row of each block, flagged by the same window, so no aggregate is needed.
+    last_of_block = d.where(F.col("_last_in_block")).select(*block, payload.alias("_last"))
     by_block = Window.partitionBy(*keys).orderBy(release_col, "_blk_line")
     carried = last_of_block.select(*block, F.lag("_last").over(by_block).alias("_prev_block_last"))
     joined = d.join(carried, block, "left")
@@ -51,4 +51,4 @@ def with_previous(
     out = joined.withColumn("_prev", prev).withColumn("has_previous", F.col("_prev").isNotNull())
     for c in carry:
         out = out.withColumn(f"previous_{c}", F.col("_prev")[c])
-    return out.drop("_blk_line", "_prev_in_block", "_first_in_block", "_prev_block_last", "_prev")
+    return out.drop("_blk_line", "_prev_in_block", "_first_in_block", "_last_in_block", "_prev_block_last", "_prev")

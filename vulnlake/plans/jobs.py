@@ -12,8 +12,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vulnlake import DEFAULT_AS_OF
+from vulnlake.functions import MISSING_MARKERS
 from vulnlake.operators import approx, explore, features, gold, graph, model, releases, reports, stats
 from vulnlake.operators.features import standardize_columns
 from vulnlake.operators.silver import build_silver, catalog_rows
@@ -255,7 +257,12 @@ def risk_profile_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT
 
 def vendor_profile_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF,
                        vendor: str = "Nortamo Software") -> DataFrame:
-    return stats.vendor_profile(rows(spark, tables_dir, as_of), vendor)
+    if vendor in MISSING_MARKERS:
+        catalog = rows(spark, tables_dir, as_of)
+    else:
+        raw = read_feed(spark, table_path(tables_dir, "vuln_feed"), where=F.col("vendorProject") == F.lit(vendor))
+        catalog = catalog_rows(raw, as_of)
+    return stats.vendor_profile(catalog, vendor)
 
 
 def yearly_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import null_if_missing
@@ -78,9 +78,17 @@ def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = 8
     return df.repartition(target)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivered feed stored as Parquet (one row per delivered line) as bronze rows."""
-    return to_bronze(spread(spark.read.parquet(path)))
+def read_feed(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+    """Read a delivered feed stored as Parquet (one row per delivered line) as bronze rows.
+
+    ``where`` is a predicate on the raw header columns applied before missing markers are
+    nulled, so that it reaches the Parquet scan as a pushed filter; an exact match on a value
+    that is not a missing marker keeps the same rows either way.
+    """
+    raw = spark.read.parquet(path)
+    if where is not None:
+        raw = raw.where(where)
+    return to_bronze(spread(raw))
 
 
 def read_catalog_csv(spark: SparkSession, path: str, release_id: int | None = None) -> DataFrame:
