@@ -24,7 +24,9 @@ from vulnlake.operators.features import cwe_tokens
 
 LABELS = {"Known": 1.0, "Unknown": 0.0}
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
-HASH_FEATURES = 1 << 16
+# The vocabulary is a few thousand tokens; wider vectors slow every L-BFGS step (each block of
+# rows carries a gradient as wide as the vector) without improving the ranking.
+HASH_FEATURES = 1 << 14
 _WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 

@@ -263,3 +263,24 @@ def box_outliers(silver: DataFrame) -> DataFrame:
     return joined.where((F.col("value") < F.col("lo_fence")) | (F.col("value") > F.col("hi_fence"))).select(
         "metric", "risk_level", "line_no", "cve_id", "value"
     )
+
+
+def vendor_year_trend(silver: DataFrame) -> DataFrame:
+    """Per vendor and year added: rows, rows in the calendar year before (0 when none) and the change.
+
+    The (vendor, year) counts are joined to themselves shifted by one year, so a gap year
+    compares with zero rather than with the last year present.
+    """
+    counts = silver.where(F.col("vendor").isNotNull()).groupBy("vendor", "year_added").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    previous = counts.select(
+        "vendor", (F.col("year_added") + 1).alias("year_added"), F.col("rows").alias("previous_rows")
+    )
+    return counts.join(previous, ["vendor", "year_added"], "left").select(
+        "vendor",
+        F.col("year_added").cast("int").alias("year_added"),
+        "rows",
+        F.coalesce(F.col("previous_rows"), F.lit(0)).cast("bigint").alias("previous_rows"),
+        (F.col("rows") - F.coalesce(F.col("previous_rows"), F.lit(0))).cast("bigint").alias("change"),
+    )

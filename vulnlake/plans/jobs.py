@@ -361,3 +361,7 @@ def facet_view_ransomware_vendors_job(spark: SparkSession, tables_dir: str, as_o
 
 def facet_view_top_cwes_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
     return explore.facet_view_top_cwes(rows(spark, tables_dir, as_of), facet_views(spark, tables_dir), k)
+
+
+def vendor_year_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.vendor_year_trend(rows(spark, tables_dir))
