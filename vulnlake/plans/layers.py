@@ -112,9 +112,15 @@ def read_silver(spark: SparkSession, lake: str) -> DataFrame | None:
 
 
 def silver_build(spark: SparkSession, lake: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Enrich the current bronze snapshot into a new silver version, partitioned by year added."""
+    """Enrich the current bronze snapshot into a new silver version, partitioned by year added.
+
+    Rows are range-partitioned on (year added, line) before the write, so each task writes a
+    contiguous slice of one year instead of one small file per year; a large year is split over
+    several tasks, and adaptive execution sizes the partitions.
+    """
     silver = build_silver(read_bronze(spark, lake), as_of)
-    publish(silver, silver_dir(lake), partition_by=["year_added"])
+    laid_out = silver.repartitionByRange(F.col("year_added"), F.col("line_no"))
+    publish(laid_out, silver_dir(lake), partition_by=["year_added"])
     return read_silver(spark, lake)
 
 
