@@ -365,3 +365,7 @@ def facet_view_top_cwes_job(spark: SparkSession, tables_dir: str, as_of: date =
 
 def vendor_year_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.vendor_year_trend(rows(spark, tables_dir))
+
+
+def deadline_mix_by_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return releases.deadline_mix_by_release(rows(spark, tables_dir))
