@@ -143,3 +143,12 @@ def test_single_view_filter_and_figures(spark):
     view = explore.filter_by_facets(rows, years=[2024], ransomware="all", vendor_names=["A", "B"])
     assert [tuple(r) for r in explore.view_kpis(view).collect()] == [(2, 1, 1, 1)]
     assert explore.filter_by_facets(rows, risk_levels=["critical"]).count() == 0
+
+
+def test_vendor_filter_reaches_the_scan(spark, data_root):
+    from vulnlake.plans.jobs import vendor_profile_job
+
+    df = vendor_profile_job(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(vendorProject,Nortamo Software)" in plan
+    assert df.first()["rows"] > 0
