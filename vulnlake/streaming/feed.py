@@ -89,6 +89,14 @@ class EpochSink:
                 out.append(join_path(self.root, name, versions[-1]))
         return out
 
+    def read_latest(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The newest epoch's output only (for sinks that hold a complete table per epoch)."""
+        paths = self.epochs(spark) if path_exists(spark, self.root) else []
+        full = f"{schema}, epoch bigint"
+        if not paths:
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(paths[-1])
+
     def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
         """Every epoch's output once, with an ``epoch`` column."""
         paths = self.epochs(spark) if path_exists(spark, self.root) else []

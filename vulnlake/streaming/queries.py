@@ -63,9 +63,8 @@ def weekly_additions_writer(spark: SparkSession, landing: str, releases: DataFra
 
 def weekly_additions_result(spark: SparkSession, sink: EpochSink) -> DataFrame:
     """The complete table of the last processed epoch."""
-    snapshots = sink.read_all(spark, "week_start date, additions bigint, late_dropped bigint")
-    last = snapshots.agg(F.max("epoch")).scalar()
-    return snapshots.where(F.col("epoch") == last).select("week_start", "additions", "late_dropped")
+    latest = sink.read_latest(spark, "week_start date, additions bigint, late_dropped bigint")
+    return latest.select("week_start", "additions", "late_dropped")
 
 
 # ---------------------------------------------------------------- first delivery per entry
