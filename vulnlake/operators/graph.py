@@ -2,8 +2,7 @@
 
 Each row links its tokens to the row's smallest token (a star, not every pair), which keeps
 the same connectivity with one edge per token. Distinct edges form a small graph (one node
-per weakness id), on which the smallest label is propagated until nothing changes; lineage
-is cut with ``checkpoint`` every few rounds.
+per weakness id), on which pointers to ever smaller nodes are followed until nothing changes.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions import strip_edges
 from vulnlake.operators.features import cwe_tokens
-
-MAX_ROUNDS = 10_000
+from vulnlake.sources.storage import shared_root
 
 
 def cwe_edges(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,29 +30,39 @@ def cwe_edges(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)`` where label is the smallest node of the node's component.
 
-    Each round every node offers its label to its neighbours and keeps the smallest label
-    seen; the number of rounds is bounded by the graph's diameter. Every round's labels are
-    checkpointed to the cluster's checkpoint folder, so lineage stays one round deep and a
-    lost executor only repeats the current round.
+    Every node keeps a pointer to a smaller node of its component and that node's own pointer.
+    Each round a node adopts the smallest pointer seen among its neighbours, hands it on to the
+    node it pointed to, and skips ahead to its pointer's pointer, so a chain of n nodes needs
+    about log n rounds. Offers are pre-aggregated before each join, so a hub costs one row per
+    task. Every round is checkpointed to the cluster's shared folder: lineage stays one round
+    deep and a lost executor repeats the current round only.
     """
+    shared_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
+    ).where("src <> dst").checkpoint()
+    state = nodes.select("node", F.col("node").alias("label"), F.col("node").alias("next")).checkpoint()
+    while True:
+        offers = (
+            both.join(state.select(F.col("node").alias("dst"), "next"), "dst")
+            .groupBy(F.col("src").alias("node")).agg(F.min("next").alias("offer"))
+        )
+        seen = state.join(offers, "node", "left")
+        handed = (
+            seen.where("offer < label").groupBy(F.col("label").alias("node")).agg(F.min("offer").alias("handed"))
+        )
+        hooked = seen.join(handed, "node", "left").select(
+            "node", F.least("label", "next", "offer", "handed").alias("label"), F.col("label").alias("before"),
+            F.col("next").alias("next_before"),
         )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+        pointers = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        moved = hooked.join(pointers, "label").select(
+            "node", "label", "next",
+            ((F.col("label") != F.col("before")) | (F.col("next") != F.col("next_before"))).alias("changed"),
         ).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where(F.col("changed")).isEmpty():
-            return labels
-    raise RuntimeError("label propagation did not converge")
+        state = moved.select("node", "label", "next")
+        if moved.where("changed").isEmpty():
+            return state.select("node", "label")
 
 
 def cwe_cooccurrence_components(silver: DataFrame) -> DataFrame:

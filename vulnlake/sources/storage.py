@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import time
 import uuid
 
@@ -24,17 +26,20 @@ _SUCCESS = "_SUCCESS"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and layer snapshots (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and layer snapshots (``spark.checkpoint.dir``).
+
+    Only a local session, whose executors share the machine's disk, may go without the setting:
+    it gets a fresh temporary folder. Any other master fails clearly. The folder is also made the
+    context's checkpoint folder, so ``DataFrame.checkpoint`` works after this call.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="run-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
