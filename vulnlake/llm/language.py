@@ -23,7 +23,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 BUCKETS = 1 << 14
 #: Labelled documents per language that training may use.
 SAMPLE_PER_LANGUAGE = 500
-MIN_CONFIDENCE = 0.5
+#: A document is rejected below the confidence that all but this share of right predictions reach,
+#: and never at or above ``MAX_REJECTION``.
+LOST = 0.001
+MAX_REJECTION = 0.4
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([2654435761, 2246822519, 3266489917, 668265263], np.uint32)
@@ -41,10 +44,17 @@ def ngram_buckets(text: str) -> np.ndarray:
     return np.concatenate(grams)
 
 
-def features(text: str) -> np.ndarray:
-    """Share of each bucket among the text's n-grams."""
-    found = ngram_buckets(text)
-    return np.bincount(found, minlength=BUCKETS).astype(np.float32) / len(found)
+def features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's n-grams and the share of each."""
+    buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
+    return buckets, (counts / counts.sum()).astype(np.float32)
+
+
+def _dense(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    out = np.zeros((len(rows), BUCKETS), np.float32)
+    for row, (buckets, shares) in zip(out, rows, strict=True):
+        row[buckets] = shares
+    return out
 
 
 @dataclass
@@ -53,16 +63,20 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    min_confidence: float = MAX_REJECTION
 
-    def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        logits = (rows @ self.weights + self.bias) / self.temperature
-        odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    def probabilities(self, logits: np.ndarray) -> np.ndarray:
+        scaled = logits / self.temperature
+        odds = np.exp(scaled - scaled.max(axis=-1, keepdims=True))
         return odds / odds.sum(axis=-1, keepdims=True)
 
+    def logits(self, buckets: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        return shares @ self.weights[buckets] + self.bias
+
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.languages or not text or not _LETTER.search(text):
             return UNDETERMINED, 0.0
-        found = self.probabilities(features(text))
+        found = self.probabilities(self.logits(*features(text)))
         best = int(found.argmax())
         return self.languages[best], float(found[best])
 
@@ -77,13 +91,13 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     draw = np.random.default_rng(seed)
-    rows, labels = [], []
+    examples, labels = [], []
     for text, language in zip(texts, languages, strict=True):
         tokens = text.split()
         at = int(draw.integers(max(1, len(tokens) - 3)))
-        rows += [features(text), features(" ".join(tokens[at:at + int(draw.integers(2, 9))]))]
+        examples += [features(text), features(" ".join(tokens[at:at + int(draw.integers(2, 9))]))]
         labels += [names.index(language)] * 2
-    x, y = np.array(rows), np.array(labels)
+    y = np.array(labels)
     kept = np.repeat(draw.random(len(texts)) < 0.8, 2)
     if not 0 < kept.sum() < len(kept):
         kept[:] = True
@@ -94,10 +108,10 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for batch in np.array_split(draw.permutation(learned), max(1, len(learned) // 32)):
-            inputs = x[batch] * scale
+            inputs = _dense([examples[i] for i in batch]) * scale
             hidden = inputs @ vectors
             model = LanguageModel(names, softmax, bias)
-            error = model.probabilities(hidden)
+            error = model.probabilities(hidden @ softmax + bias)
             error[np.arange(len(batch)), y[batch]] -= 1
             error /= len(batch)
             back = error @ softmax.T
@@ -106,13 +120,19 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
             used = np.flatnonzero(inputs.any(axis=0))
             vectors[used] -= step * inputs[:, used].T @ back
     fitted = LanguageModel(names, scale * vectors @ softmax, bias)
-    aside = ~kept if (~kept).any() else kept
+    aside = np.flatnonzero(~kept if (~kept).any() else kept)
+    logits = np.array([fitted.logits(*examples[i]) for i in aside])
 
-    def loss(temperature: float) -> float:
+    def predicted(temperature: float) -> np.ndarray:
         fitted.temperature = temperature
-        return float(-np.log(fitted.probabilities(x[aside])[np.arange(aside.sum()), y[aside]] + 1e-9).mean())
-
-    fitted.temperature = min(np.geomspace(0.25, 8, 21).tolist(), key=loss)
+        return fitted.probabilities(logits)
+
+    truth = (np.arange(len(aside)), y[aside])
+    best = min(np.geomspace(0.25, 8, 21).tolist(), key=lambda t: -np.log(predicted(t)[truth] + 1e-9).mean())
+    found = predicted(best)
+    right = found.argmax(axis=1) == y[aside]
+    if right.any():
+        fitted.min_confidence = min(MAX_REJECTION, float(np.quantile(found[truth][right], LOST)))
     return fitted
 
 
@@ -129,7 +149,7 @@ def learn(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUA
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
-def identify(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``accepted`` to each row, from its whole text alone.
 
     Texts that are null or have no letter get ``und`` with score zero and are not accepted.
@@ -146,7 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_
                  pa.array([x[1] for x in found], pa.float64())], names)
 
     schema = StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.mapInArrow(run, schema).withColumn("accepted", F.col("score") >= min_confidence)
+    return docs.mapInArrow(run, schema).withColumn("accepted", F.col("score") >= model.min_confidence)
 
 
 def held_out() -> Column:
