@@ -25,7 +25,7 @@ MIN_CONTAINMENT = 0.8
 BANDS = 32
 WINDOWS = (4, 8, 16, 32, 64, 128, 256)
 #: Parts of words that announce a licence.
-CUES = ("licen", "rights", "permi", "granted", "domain", "distribut", "binary")
+CUES = ("licen", "rights", "permi", "granted", "public", "distribut", "binary", "complian")
 
 #: Notices by licence; several wordings of one licence are separate notices.
 NOTICES = [

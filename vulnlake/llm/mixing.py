@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnlake.llm.steps import stored
+
 #: Weights of the sources in code point order, repeated as often as needed.
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -118,6 +120,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
         .groupBy("_source").applyInPandas(_fill, "doc_id bigint").distinct()
         .select(F.col("doc_id").alias("_chosen"))
     )
+    last = stored(last, "mix-last-documents")
 
     given = blocks.withColumn("times", F.col("_passes") + (F.col("whole") | F.col("cut")).cast("int"))
     quotas = {r["_source"]: r["times"] for r in given.groupBy("_source").agg(F.sum("times").alias("times")).collect()}
@@ -137,10 +140,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
         units.join(ranges, ["_source", "unit"]).groupBy("_source", "_block")
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("turn", "shard"))), lambda x: x["shard"]).alias("_homes"))
     )
+    # Written first, the two small tables have a known size, and Spark needn't shuffle the texts to join them.
+    decided = stored(blocks.select("_source", "_block", "whole").join(homes, ["_source", "_block"], "left"), "mix-blocks")
     copies = F.col("_passes") + F.when(F.col("whole") | F.col("_chosen").isNotNull(), 1).otherwise(0)
     return (
-        placed.join(blocks.select("_source", "_block", "whole"), ["_source", "_block"])
-        .join(homes, ["_source", "_block"], "left")
+        placed.join(decided, ["_source", "_block"])
         .join(last, F.col("doc_id") == F.col("_chosen"), "left")
         .withColumn("copies", copies.cast("int"))
         .withColumn("shards", F.slice(F.coalesce("_homes", F.array().cast("array<int>")), F.lit(1), F.col("copies")))
