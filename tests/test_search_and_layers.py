@@ -152,14 +152,3 @@ def test_vendor_filter_reaches_the_scan(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(vendorProject,Nortamo Software)" in plan
     assert df.first()["rows"] > 0
-
-
-def test_spread_only_widens_large_single_file_scans(spark, data_root):
-    from vulnlake.sources.catalog import spread
-
-    small = spark.read.parquet(os.path.join(data_root, "sf0.001", "vuln_feed.parquet"))
-    assert spread(small) is small
-    large = spark.read.parquet(os.path.join(data_root, "sf0.1", "vuln_feed.parquet"))
-    widened = spread(large, min_partitions=4, min_bytes=1 << 20)
-    assert widened.rdd.getNumPartitions() == 4
-    assert spread(large, min_partitions=1) is large

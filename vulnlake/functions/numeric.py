@@ -31,9 +31,9 @@ def safe_pearson(a: Column, b: Column) -> Column:
     """
     a = a.cast("double")
     b = b.cast("double")
-    return F.try_divide(
-        F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
-    )
+    found = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+    # Rounding may carry equal columns just past one.
+    return F.when(found.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))
 
 
 def exact_stddev_samp(col: Column | str, scale: int = 1) -> Column:
@@ -47,9 +47,12 @@ def exact_stddev_samp(col: Column | str, scale: int = 1) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     x = c.cast(f"decimal(20,{scale})")
-    n = F.count(x)
-    s1 = F.sum(x)
-    s2 = F.sum(x * x)
-    numerator = (n.cast("decimal(20,0)") * s2 - s1 * s1).cast("double")
-    denominator = (n * (n - F.lit(1))).cast("double")
+    return stddev_from_sums(F.count(x), F.sum(x), F.sum(x * x))
+
+
+def stddev_from_sums(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation of ``n`` values from their decimal sum and sum of squares."""
+    numerator = (n.cast("decimal(20,0)") * squares - total * total).cast("double")
+    # As doubles: the product of two large counts doesn't fit a 64-bit integer.
+    denominator = n.cast("double") * (n.cast("double") - F.lit(1.0))
     return F.when(n >= 2, F.sqrt(F.greatest(numerator, F.lit(0.0)) / denominator))

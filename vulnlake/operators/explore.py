@@ -20,17 +20,16 @@ from vulnlake.operators.silver import DISPLAY_COLUMNS
 
 # Definitions compiled into one scan of the catalog; larger tables are processed in chunks.
 DEFINITIONS_PER_SCAN = 256
-# Upper bound on definition rows read to the driver at all.
-MAX_DEFINITIONS = 100_000
-
 SEARCH_FIELDS = ("cve_id", "vendor", "product", "vuln_name")
 
 
-def _bounded_definitions(defs: DataFrame, order: str) -> list[Row]:
-    rows = defs.orderBy(order).limit(MAX_DEFINITIONS + 1).collect()
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} saved definitions; split the table")
-    return rows
+def _definitions(defs: DataFrame, order: str) -> list[Row]:
+    """The saved definitions; each becomes a literal predicate of the scan that evaluates it."""
+    return defs.orderBy(order).collect()
+
+
+def _values(choices: Sequence) -> list:
+    return sorted({x for x in choices if x is not None})
 
 
 def _chunks(rows: Sequence[Row], size: int = DEFINITIONS_PER_SCAN) -> Iterator[Sequence[Row]]:
@@ -60,13 +59,13 @@ def facet_predicate(
     """
     cond = F.lit(True)
     if years:
-        cond = cond & F.col("year_added").isin(*sorted(set(years)))
+        cond = cond & F.col("year_added").isin(*_values(years))
     if risk_levels:
-        cond = cond & F.col("risk_level").isin(*sorted(set(risk_levels)))
+        cond = cond & F.col("risk_level").isin(*_values(risk_levels))
     if ransomware is not None and ransomware != "all":
         cond = cond & (F.col("ransomware_known") == F.lit(ransomware))
     if vendor_names:
-        cond = cond & F.col("vendor").isin(*sorted(set(vendor_names)))
+        cond = cond & F.col("vendor").isin(*_values(vendor_names))
     return F.coalesce(cond, F.lit(False))
 
 
@@ -101,7 +100,7 @@ def _view_ids(views: Sequence[Row]) -> Column:
 
 def with_view_ids(df: DataFrame, views: DataFrame) -> DataFrame:
     """One row per (view, row kept by it), with ``view_id`` added."""
-    defs = _bounded_definitions(views, "view_id")
+    defs = _definitions(views, "view_id")
     empty = df.withColumn("view_id", F.lit(None).cast("bigint")).limit(0)
     return _union_all(
         (df.withColumn("view_id", F.explode(_view_ids(chunk).cast("array<bigint>"))) for chunk in _chunks(defs)),
@@ -199,7 +198,7 @@ def match_text(regex_text: str, fields: Sequence[str] = SEARCH_FIELDS) -> Column
 
 def with_search_ids(df: DataFrame, searches: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
     """One row per (valid search, matching row), with ``search_id`` added."""
-    defs = _bounded_definitions(checked_searches(searches).where(~F.col("error")), "search_id")
+    defs = _definitions(checked_searches(searches).where(~F.col("error")), "search_id")
 
     def ids(chunk: Sequence[Row]) -> Column:
         hits = [F.when(match_text(s["regex"], fields), F.lit(s["search_id"])) for s in chunk]

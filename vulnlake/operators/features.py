@@ -64,10 +64,15 @@ def standardize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[SILVER_NAMES.get(c.lower(), c.lower()) for c in df.columns])
 
 
+def real_date(text: F.Column) -> F.Column:
+    """The date written exactly ``yyyy-MM-dd``, else null."""
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, DATE_FORMAT))
+
+
 def parse_dates(df: DataFrame) -> DataFrame:
     """``date_added`` must be a real ``yyyy-MM-dd`` date or the job fails; a bad ``due_date`` is null."""
     added = F.col("date_added")
-    strict = F.try_to_date(added, DATE_FORMAT)
+    strict = real_date(added)
     return df.withColumns(
         {
             "date_added": F.coalesce(
@@ -75,7 +80,7 @@ def parse_dates(df: DataFrame) -> DataFrame:
                 F.raise_error(F.concat(F.lit("date_added is not a yyyy-MM-dd date: "),
                                        F.coalesce(added, F.lit("NULL")))).cast("date"),
             ),
-            "due_date": F.try_to_date(F.col("due_date"), DATE_FORMAT),
+            "due_date": real_date(F.col("due_date")),
         }
     )
 

@@ -1,10 +1,9 @@
 """Scoring newly delivered entries for likely ransomware use, learned from earlier releases.
 
-The features are the vendor as a whole, the words of the title (which name the kind of flaw)
-and each listed weakness id, hashed into a fixed-width sparse vector; a regularized logistic
+The features are the vendor as a whole, the words of vendor, product and title (which names the
+kind of flaw) and each listed weakness id, hashed into a fixed-width sparse vector; a regularized logistic
 regression is fitted with Spark ML (distributed L-BFGS), so training and scoring scale with the
-catalog. Words of product names and descriptions, and vendor-by-title interactions, were tried
-and scored worse on later releases. Ransomware use itself and the free-text notes are never
+catalog. Ransomware use itself and the free-text notes are never
 features.
 """
 
@@ -24,9 +23,8 @@ from vulnlake.operators.features import cwe_tokens
 
 LABELS = {"Known": 1.0, "Unknown": 0.0}
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
-# The vocabulary is a few thousand tokens; wider vectors slow every L-BFGS step (each block of
-# rows carries a gradient as wide as the vector) without improving the ranking.
-HASH_FEATURES = 1 << 14
+# Wide enough that the many vendors of a large catalog seldom share a place.
+HASH_FEATURES = 1 << 18
 _WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -50,11 +48,12 @@ def with_tokens(df: DataFrame) -> DataFrame:
         lambda t: F.concat(F.lit("cwe="), F.upper(t)),
     )
     vendor = F.array(F.concat(F.lit("vendor="), F.coalesce(F.col("vendorProject"), F.lit(""))))
-    tokens = F.concat(vendor, _words("vulnerabilityName", "n:"), F.coalesce(cwes, F.array().cast("array<string>")))
+    words = (_words("vendorProject", "v:"), _words("product", "p:"), _words("vulnerabilityName", "n:"))
+    tokens = F.concat(vendor, *words, F.coalesce(cwes, F.array().cast("array<string>")))
     return df.withColumn("tokens", tokens)
 
 
-def fit(train: DataFrame, reg: float = 0.1, max_iter: int = 30) -> PipelineModel:
+def fit(train: DataFrame, reg: float = 0.1, max_iter: int = 50) -> PipelineModel:
     """Fit the hashed-token logistic regression on labelled training rows."""
     pipeline = Pipeline(
         stages=[
@@ -75,7 +74,7 @@ def split_by_publication(bronze: DataFrame, releases: DataFrame, cutoff: datetim
     """Labelled rows of releases published before ``cutoff`` (train) and on or after it (score)."""
     cutoff_s = int(cutoff.timestamp())
     rel = releases.select("release_id", (F.unix_seconds("published_at") < F.lit(cutoff_s)).alias("_before"))
-    rows = labelled(bronze).join(F.broadcast(rel), "release_id", "inner")
+    rows = labelled(bronze).join(rel, "release_id", "inner")
     return rows.where(F.col("_before")).drop("_before"), rows.where(~F.col("_before")).drop("_before")
 
 

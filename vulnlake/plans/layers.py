@@ -22,7 +22,7 @@ from vulnlake.operators.silver import DISPLAY_COLUMNS, SILVER_COLUMNS, SILVER_SC
 from vulnlake.operators.stats import ingest_summary
 from vulnlake.sources.catalog import BRONZE_COLUMNS, BRONZE_SCHEMA, read_feed
 from vulnlake.sources.sinks import CSV_OPTIONS, read_csv
-from vulnlake.sources.storage import current_version, join_path, list_children, publish
+from vulnlake.sources.storage import current_version, join_path, list_children, new_version_name, publish
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +89,10 @@ def read_bronze(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.schema(BRONZE_SCHEMA).parquet(version).select(*BRONZE_COLUMNS)
 
 
+#: Bronze rows that break no format rule.
+VALIDATED = "bronze_validated"
+
+
 def bronze_ingest(spark: SparkSession, feed_path: str, lake: str) -> DataFrame:
     """Load the raw feed into a new bronze snapshot, log its size and date span, return it."""
     write_bronze(read_feed(spark, feed_path), lake)
@@ -111,15 +115,15 @@ def read_silver(spark: SparkSession, lake: str) -> DataFrame | None:
     return spark.read.schema(SILVER_SCHEMA).parquet(version).select(*SILVER_COLUMNS)
 
 
-def silver_build(spark: SparkSession, lake: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def silver_build(spark: SparkSession, lake: str, as_of: date = DEFAULT_AS_OF, validated: bool = False) -> DataFrame:
     """Enrich the current bronze snapshot into a new silver version, partitioned by year added.
 
-    Rows are range-partitioned on (year added, line) before the write, so each task writes a
-    contiguous slice of one year instead of one small file per year; a large year is split over
-    several tasks, and adaptive execution sizes the partitions.
+    Rows are rebalanced by year before the write, so each task writes one year instead of one small
+    file per year; adaptive execution splits a large year. With ``validated``, only the rows that
+    ``validate_and_quarantine`` passed on are enriched.
     """
-    silver = build_silver(read_bronze(spark, lake), as_of)
-    laid_out = silver.repartitionByRange(F.col("year_added"), F.col("line_no"))
+    bronze = spark.read.parquet(current_version(spark, join_path(lake, VALIDATED))) if validated else read_bronze(spark, lake)
+    laid_out = build_silver(bronze, as_of).hint("rebalance", "year_added")
     publish(laid_out, silver_dir(lake), partition_by=["year_added"])
     return read_silver(spark, lake)
 
@@ -201,8 +205,8 @@ def export_view(
 ) -> DataFrame:
     """Write the rows matched by one search text as a headed CSV folder named with ``as_of``; read it back."""
     rows = search_rows(silver, pattern, literal).select(*DISPLAY_COLUMNS)
-    table = join_path(export_root, f"vulnerabilities_{as_of:%Y%m%d}")
-    path = publish(rows, table, fmt="csv", options=CSV_OPTIONS)
+    folder = f"vulnerabilities_{as_of:%Y%m%d}_{new_version_name()}"
+    path = publish(rows, export_root, fmt="csv", options=CSV_OPTIONS, version=folder)
     return read_csv(spark, path, EXPORT_SCHEMA)
 
 
@@ -213,7 +217,7 @@ def validate_and_quarantine(spark: SparkSession, bronze: DataFrame, lake: str) -
     """
     checked = with_broken_rules(bronze)
     quarantined_path = publish(quarantine(checked), join_path(lake, "quarantine"))
-    publish(passing_rows(checked), join_path(lake, "bronze_validated"))
+    publish(passing_rows(checked), join_path(lake, VALIDATED))
     quarantined = spark.read.parquet(quarantined_path).select("line_no", "release_id", "cveID", "rule")
     for row in rule_counts(quarantined).collect():
         log.info("quarantine: rule %s broken by %s rows", row["rule"], row["rows"])

@@ -14,11 +14,11 @@ for lineage cuts and recovery state, so every executor and the driver see the sa
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import tempfile
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -43,10 +43,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def lake_root(spark: SparkSession, source_dir: str) -> str:
-    """The layer folder for one source dataset, so layers of different sources never mix."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
-    return _join(shared_root(spark), "vulnlake", f"lake-{tag}")
+def lake_root(spark: SparkSession, source_dir: str, as_of: date) -> str:
+    """The layer folder for one source dataset and as-of date, so layers never mix either.
+
+    The source counts by its full location in its file system, wherever the job runs.
+    """
+    fs, path = _hadoop_fs(spark, source_dir)
+    tag = hashlib.sha1(fs.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
+    return _join(shared_root(spark), "vulnlake", f"lake-{tag}-{as_of:%Y%m%d}")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -71,12 +75,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """Length in bytes of one file."""
-    fs, jpath = _hadoop_fs(spark, path)
-    return int(fs.getFileStatus(jpath).getLen())
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _hadoop_fs(spark, path)

@@ -40,7 +40,7 @@ def lateness_cutoffs(releases: DataFrame, lateness_days: int = LATENESS_DAYS) ->
 
 def weekly_additions(stream: DataFrame, releases: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Streaming counts per ISO week (Monday start) of date added: rows kept and rows too late."""
-    cut = F.broadcast(lateness_cutoffs(releases, lateness_days))
+    cut = lateness_cutoffs(releases, lateness_days)
     added = F.to_date(F.col("dateAdded"), DATE_FORMAT)
     late = F.coalesce(added < F.col("cutoff"), F.lit(False))
     return (
