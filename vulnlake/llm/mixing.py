@@ -93,10 +93,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     if not sources:
         return docs.selectExpr("*", "size source_size", "double(0) target", "0 copies", "array(0) shards")
     wanted = targets([r["words"] for r in sources], weights, max_repeats)
-    plan = spark.createDataFrame(
+    # Written first, the small tables have a known size, and Spark needn't shuffle the texts to join them.
+    plan = stored(spark.createDataFrame(
         [(r["source"], i, r["words"], t, int(t // r["words"]) if r["words"] else 0, -(-r["docs"] // BLOCK_DOCS))
          for i, (r, t) in enumerate(zip(sources, wanted, strict=True))],
-        "_name string, _source int, source_size bigint, target double, _passes int, _blocks int")
+        "_name string, _source int, source_size bigint, target double, _passes int, _blocks int"), "mix-sources")
     placed = (
         docs.join(plan, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
         .withColumn("_order", F.xxhash64("doc_id", F.lit("mix")))
@@ -140,7 +141,6 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
         units.join(ranges, ["_source", "unit"]).groupBy("_source", "_block")
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("turn", "shard"))), lambda x: x["shard"]).alias("_homes"))
     )
-    # Written first, the two small tables have a known size, and Spark needn't shuffle the texts to join them.
     decided = stored(blocks.select("_source", "_block", "whole").join(homes, ["_source", "_block"], "left"), "mix-blocks")
     copies = F.col("_passes") + F.when(F.col("whole") | F.col("_chosen").isNotNull(), 1).otherwise(0)
     return (
