@@ -22,6 +22,7 @@ PRIVATE = [
     "a@b.com_x@y.z c@d e@f.g.h a@b.c@d.e", "1.2.3.4.5.6.7.8 0001.2.3.255 256.1.1.1", "4111 1111 1111 1111 and 4111111111111112",
     "+1 (743) 555-3824 +49.30.123456 ++1234567890 +1-", "\U0001f600 é a.b@c.de \U0001f600 +33 1 23 45 67 89", "", None, "1 " * 40,
     "a" * 50_000 + "@", "SSN: 123-45-6789, contact Mr. John Smith",
+    "10.0.0.1 0.0.0.0 192.168.00.10 00.1.2.300 1.2.3.000 0256.1.1.1 1.2.3",
 ]
 
 
@@ -103,6 +104,8 @@ def test_languages(documents):
     assert sum(rows[i].lang_pred == names[i] for i in aside) >= 0.98 * len(aside)
     assert all(rows[i].lang_pred == "und" and rows[i].score == 0 and not rows[i].accepted for i in (300, 301, 302))
     assert {r.lang_pred for r in language.language_of_documents(documents(["some text"], lang=[None])).collect()} == {"und"}
+    trained = language.train(texts[:60], names[:60])
+    assert trained.predict("½ ² 12")[0] == "und" and trained.predict("½ é")[0] != "und"
 
 
 def test_mix_targets():
@@ -136,6 +139,8 @@ def test_packing(documents):
     for i, text in enumerate(texts):
         pieces = sorted((r.piece, r.text) for r in rows if r.doc_id == i)
         assert text is None or "".join(p[1] for p in pieces) == text
+    unnamed = documents(texts).withColumn("doc_id", F.when(F.col("doc_id") > 1, F.col("doc_id")))
+    assert sorted(r.text or "" for r in packed_texts(unnamed, lengths=(4, 8)).collect()) == sorted(r.text or "" for r in rows)
     for sequence_id in {r.sequence_id for r in rows}:
         inside = sorted((r.offset, r.n_words, r.capacity) for r in rows if r.sequence_id == sequence_id and r.n_words)
         ends = [0] + [a + n for a, n, _ in inside]

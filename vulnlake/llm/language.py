@@ -10,7 +10,6 @@ threshold is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ SAMPLE_PER_LANGUAGE = 500
 LOST = 0.001
 MAX_REJECTION = 0.4
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([2654435761, 2246822519, 3266489917, 668265263], np.uint32)
 
 
@@ -74,7 +72,7 @@ class LanguageModel:
         return shares @ self.weights[buckets] + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         found = self.probabilities(self.logits(*features(text)))
         best = int(found.argmax())

@@ -102,20 +102,24 @@ def _packed(sized: DataFrame, longest: int, lengths: tuple[int, ...]) -> DataFra
 
 
 def packed_texts(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
-    """Like ``pack_documents``, with the text of every piece; a document's pieces add up to its text."""
+    """Like ``pack_documents``, with the text of every piece; a document's pieces add up to its text.
+
+    Documents without an id are told apart by their text.
+    """
     longest = max(lengths)
-    repeats = Window.partitionBy("doc_id").orderBy("all_words", "_text_hash")
-    measured = docs.withColumns({"all_words": word_count(F.col("text")), "_text_hash": F.xxhash64("text")})
+    repeats = Window.partitionBy("_key").orderBy("all_words", "_text_hash")
+    measured = docs.withColumns({"all_words": word_count(F.col("text")), "_text_hash": F.xxhash64("text")}).withColumn(
+        "_key", F.coalesce("doc_id", "_text_hash"))
     places = (
-        _packed(measured.select("doc_id", "all_words", "_text_hash")
-                .select("doc_id", F.row_number().over(repeats).alias("repeat"), "all_words"), longest, lengths)
-        .groupBy("doc_id").agg(F.collect_list(F.struct(
+        _packed(measured.select("_key", "all_words", "_text_hash")
+                .select(F.col("_key").alias("doc_id"), F.row_number().over(repeats).alias("repeat"), "all_words"), longest, lengths)
+        .groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list(F.struct(
             "repeat", "piece", "first_word", "n_words", "sequence_id", "capacity", "offset")).alias("places"))
     )
     with_gaps = F.regexp_extract_all("text", F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     piece = F.array_join(F.slice(with_gaps, (F.col("place.first_word") + 1).cast("int"), F.greatest("place.n_words", F.lit(1))), "")
     return (
-        measured.withColumn("repeat", F.row_number().over(repeats)).join(places, "doc_id")
+        measured.withColumn("repeat", F.row_number().over(repeats)).join(places, "_key")
         .withColumn("place", F.explode(F.filter("places", lambda p: p["repeat"] == F.col("repeat"))))
         .select("doc_id", "lang", "source", "place.piece", "place.first_word", "place.n_words", "place.sequence_id",
                 "place.capacity", "place.offset",

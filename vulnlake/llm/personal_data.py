@@ -46,7 +46,8 @@ _HINTS = {
     "ssn": r"[0-9]-[0-9]{2}-[0-9]{4}", "iban": r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
     "name": r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora)\.? \p{Lu}",
 }
-_OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+#: A number up to 255 behind any zeros; zeros alone are the number zero.
+_OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
 #: Strict format of a whole match.
 _FORMATS = {
     "email": r"^[^@]{1,64}@.+\.[A-Za-z]{2,}$", "ip": ".", "card": ".", "phone": ".",
