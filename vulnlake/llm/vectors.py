@@ -9,6 +9,9 @@ are verified by their cosine in double precision.
 So that the work doesn't grow with the square of a label, a vector is compared within cells: a cell
 holds the vectors on the same side of zero on some further lines. Several independent sets of cells
 make it near certain that a pair shares one; a pair that shares more is counted in the first only.
+
+Equal vectors are compared once and counted as often as they occur, so a large group of copies costs
+one entry.
 """
 
 from __future__ import annotations
@@ -95,7 +98,7 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding, label)``.
 
     Null labels, and vectors that are null, zero or hold null or non-finite components, link with
-    nothing. Vectors of different length are never compared.
+    nothing. Vectors of different length are never compared. A repeated row counts as another vector.
     """
     usable = (
         F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
@@ -103,7 +106,11 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     )
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("label").cast("string"),
                           F.col("embedding").cast("array<double>"), F.size("embedding").alias("dimension"))
-    known = rows.where(usable)
+    rows = rows.withColumns({"copy_a": F.when(usable, F.xxhash64("label", "embedding")),
+                             "copy_b": F.when(usable, F.xxhash64("embedding", "label"))})
+    known = stored(
+        rows.where(usable).groupBy("label", "dimension", "embedding")
+        .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     largest = known.groupBy("label", "dimension").count().agg(F.max("count")).first()[0] or 0
     sides, sets = cell_plan(largest, min_cosine)
 
@@ -116,27 +123,26 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
                 above = (vector @ _lines(len(vector), sides * sets, seed=2) > 0).reshape(sets, sides)
                 cells.append((above @ weights).tolist())
             yield pa.record_batch(
-                [batch.column("vec_id"), batch.column("label"), batch.column("dimension"), batch.column("embedding"),
-                 pa.array(cells, pa.list_(pa.int64()))], ["vec_id", "label", "dimension", "embedding", "cells"])
+                [*batch.columns, pa.array(cells, pa.list_(pa.int64()))], [*batch.schema.names, "cells"])
 
     placed = known.mapInArrow(
-        place, "vec_id bigint, label string, dimension int, embedding array<double>, cells array<bigint>"
+        place, "label string, dimension int, embedding array<double>, vec_id bigint, copies bigint, cells array<bigint>"
     )
     in_cells = placed.select("*", F.posexplode("cells").alias("set", "cell"))
     keys = ["label", "dimension", "set", "cell"]
     tiles = (
         pair_tiles(in_cells, keys, F.col("vec_id"), BLOCK_ROWS).groupBy(*keys, "tile_low", "tile_high")
-        .agg(F.collect_list(F.struct("vec_id", "block", "cells", "embedding")).alias("members"))
+        .agg(F.collect_list(F.struct("vec_id", "copies", "block", "cells", "embedding")).alias("members"))
         .where(F.size("members") > 1).select("set", "tile_low", "tile_high", "members")
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, low_block, high_block, members in zip(*(batch.column(i) for i in range(4)), strict=True):
-                block, ids, embedding, cells = (
-                    members.values.field(c) for c in ("block", "vec_id", "embedding", "cells")
+                block, ids, copies, embedding, cells = (
+                    members.values.field(c) for c in ("block", "vec_id", "copies", "embedding", "cells")
                 )
-                ids, block = ids.to_numpy(), block.to_numpy()
+                ids, copies, block = ids.to_numpy(), copies.to_numpy(), block.to_numpy()
                 matrix = embedding.flatten().to_numpy().reshape(len(ids), -1)
                 matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
                 matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -149,8 +155,8 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
                 if low_block == high_block:
                     np.fill_diagonal(links, False)
                 else:
-                    counts[high] = links.sum(axis=0)
-                counts[low] = links.sum(axis=1)
+                    counts[high] = copies[low] @ links
+                counts[low] = links @ copies[high]
                 found = counts > 0
                 reach = _smallest_reachable(links, ids, low, high)
                 yield pa.record_batch([ids[found], counts[found], reach[found]], ["vec_id", "n_links", "reach"])
@@ -159,10 +165,16 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     edges = found.select(F.col("vec_id").alias("src"), F.col("reach").alias("dst")).where("src <> dst").distinct()
     groups = connected_components(counts.select(F.col("vec_id").alias("node")), edges)
+    linked = (
+        known.select("vec_id", "copies", F.xxhash64("label", "embedding").alias("copy_a"),
+                     F.xxhash64("embedding", "label").alias("copy_b"))
+        .join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+        .select("copy_a", "copy_b", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("label", "vec_id").alias("component_id"))
+    )
     return (
-        rows.select("vec_id").join(counts, "vec_id", "left")
-        .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+        rows.select("vec_id", "copy_a", "copy_b").join(linked, ["copy_a", "copy_b"], "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-                F.coalesce("label", "vec_id").alias("component_id"))
+                F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
