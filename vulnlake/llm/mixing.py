@@ -86,8 +86,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     Documents without words are taken with their block. Repeated rows are taken alike.
     """
     spark = docs.sparkSession
+    # The plan needs sizes only; written first, they aren't counted anew from the texts at each step.
+    sizes = stored(docs.select("doc_id", "source", "size"), "mix-sizes")
     sources = (
-        docs.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs")).collect()
+        sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs")).collect()
     )
     sources.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     if not sources:
@@ -98,11 +100,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
         [(r["source"], i, r["words"], t, int(t // r["words"]) if r["words"] else 0, -(-r["docs"] // BLOCK_DOCS))
          for i, (r, t) in enumerate(zip(sources, wanted, strict=True))],
         "_name string, _source int, source_size bigint, target double, _passes int, _blocks int"), "mix-sources")
-    placed = (
-        docs.join(plan, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
-        .withColumn("_order", F.xxhash64("doc_id", F.lit("mix")))
-        .withColumn("_block", F.pmod("_order", "_blocks").cast("int"))
-    )
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(plan, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
+            .withColumn("_order", F.xxhash64("doc_id", F.lit("mix")))
+            .withColumn("_block", F.pmod("_order", "_blocks").cast("int"))
+        )
+
+    placed = in_blocks(sizes)
 
     before = Window.partitionBy("_source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     up_to = Window.partitionBy("_source").orderBy("_block")
@@ -144,7 +150,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     decided = stored(blocks.select("_source", "_block", "whole").join(homes, ["_source", "_block"], "left"), "mix-blocks")
     copies = F.col("_passes") + F.when(F.col("whole") | F.col("_chosen").isNotNull(), 1).otherwise(0)
     return (
-        placed.join(decided, ["_source", "_block"])
+        in_blocks(docs).join(decided, ["_source", "_block"])
         .join(last, F.col("doc_id") == F.col("_chosen"), "left")
         .withColumn("copies", copies.cast("int"))
         .withColumn("shards", F.slice(F.coalesce("_homes", F.array().cast("array<int>")), F.lit(1), F.col("copies")))
