@@ -7,7 +7,7 @@ per weakness id), on which pointers to ever smaller nodes are followed until not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions import strip_edges
@@ -15,12 +15,16 @@ from vulnlake.operators.features import cwe_tokens
 from vulnlake.sources.storage import shared_root
 
 
-def cwe_edges(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct nodes and star edges (token, smallest token of the same row)."""
-    tokens = F.filter(
+def listed_cwes() -> Column:
+    """The non-empty weakness tokens of a row."""
+    return F.filter(
         F.transform(cwe_tokens(F.col("cwe_list")), strip_edges), lambda t: t.isNotNull() & (F.length(t) > 0)
     )
-    rows = silver.select(tokens.alias("t")).where(F.size("t") > 0)
+
+
+def cwe_edges(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct nodes and star edges (token, smallest token of the same row)."""
+    rows = silver.select(listed_cwes().alias("t")).where(F.size("t") > 0)
     pairs = rows.select(F.explode("t").alias("src"), F.array_min("t").alias("dst"))
     nodes = pairs.select(F.col("src").alias("node")).distinct()
     edges = pairs.where(F.col("src") != F.col("dst")).distinct()
@@ -73,3 +77,16 @@ def cwe_cooccurrence_components(silver: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("cwe"), F.col("label").alias("family"), F.col("family_size").cast("bigint")
     )
+
+
+def cwe_family_trend(silver: DataFrame) -> DataFrame:
+    """Rows per weakness family and year added; a row counts once, however many ids it lists."""
+    by_token = (
+        silver.select(F.array_min(listed_cwes()).alias("node"), "year_added").where(F.col("node").isNotNull())
+        .groupBy("node", "year_added").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        by_token.join(connected_components(*cwe_edges(silver)), "node")
+        .groupBy(F.col("label").alias("family"), F.col("year_added").cast("int").alias("year_added"))
+        .agg(F.sum("rows").alias("count"))
+    )

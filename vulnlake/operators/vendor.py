@@ -13,10 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions import round_half_even
+from vulnlake.functions import round_half_even, strip_edges
 
 VENDOR_STAT_COLUMNS = ("avg_days_to_due_by_vendor", "rank_by_vendor")
 
+#: Last words that tell a company's kind, not its name.
+COMPANY_WORDS = (
+    "ab", "corp", "gmbh", "group", "inc", "labs", "ltd", "networks", "oy", "soft", "software", "solutions",
+    "systems", "systèmes", "technologies",
+)
+
 
 def vendor_age_stats(df: DataFrame) -> DataFrame:
     """Per ``(vendor, days_since_added)``: count and sum of non-null deadlines."""
@@ -60,3 +66,14 @@ def vendor_avg_deadline(df: DataFrame) -> DataFrame:
 def vendor_age_rank(df: DataFrame) -> DataFrame:
     """Dense rank of each row's age within its vendor, oldest first."""
     return with_vendor_features(df).drop("avg_days_to_due_by_vendor")
+
+
+def vendor_name_variants(df: DataFrame, company_words: tuple[str, ...] = COMPANY_WORDS) -> DataFrame:
+    """Vendor names that differ only in case, edge spaces or one trailing company word, with their rows."""
+    last_word = r"(?<=\S)\s+(?:" + "|".join(rf"\Q{word}\E" for word in company_words) + r")\.?\z"
+    names = (
+        df.where(F.col("vendor").isNotNull()).groupBy("vendor").agg(F.count(F.lit(1)).alias("count"))
+        .withColumn("stem", F.regexp_replace(F.lower(strip_edges(F.col("vendor"))), last_word, ""))
+    )
+    alike = F.count(F.lit(1)).over(Window.partitionBy("stem"))
+    return names.withColumn("alike", alike).where("alike > 1").select("stem", "vendor", "count")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vulnlake import DEFAULT_AS_OF
 from vulnlake.functions import MISSING_MARKERS
-from vulnlake.operators import approx, explore, features, gold, graph, model, releases, reports, stats
+from vulnlake.operators import approx, explore, features, gold, graph, model, releases, reports, stats, vendor, view_charts
 from vulnlake.operators.features import standardize_columns
 from vulnlake.operators.silver import build_silver, catalog_rows
 from vulnlake.operators.vendor import with_vendor_features
@@ -369,3 +369,19 @@ def vendor_year_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deadline_mix_by_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return releases.deadline_mix_by_release(rows(spark, tables_dir))
+
+
+def facet_view_score_histogram_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return view_charts.facet_view_score_histogram(rows(spark, tables_dir, as_of), facet_views(spark, tables_dir))
+
+
+def facet_view_deadline_boxes_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return view_charts.facet_view_deadline_boxes(rows(spark, tables_dir, as_of), facet_views(spark, tables_dir))
+
+
+def cwe_family_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.cwe_family_trend(rows(spark, tables_dir))
+
+
+def vendor_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendor.vendor_name_variants(standardized(spark, tables_dir))
