@@ -158,3 +158,13 @@ def test_conversations_from_quotes(spark):
     assert {i: (r.conversation_id, r.parent_id) for i, r in rows.items()} == {
         1: (1, None), 2: (1, 1), 3: (1, 2), 4: (4, None), 5: (1, 1), 6: (6, None), 7: (7, None)}
     assert rows[3].text == "Thanks!" and rows[7].text == ""
+
+
+def test_replies_find_deeper_quotes(spark):
+    # Invented messages: an exchange whose second and third message are missing.
+    messages = [
+        (21, "A question"), (24, "Last word\n> Lost reply\n>> Lost answer\n>>> A question"), (25, "More\n> \n>> A question"),
+    ]
+    rows = linked_conversations(spark.createDataFrame([(i, "user", text) for i, text in messages], "message_id long, role string, text string"))
+    assert {r.message_id: (r.conversation_id, r.parent_id) for r in rows.collect()} == {
+        21: (21, None), 24: (21, 21), 25: (21, 21)}

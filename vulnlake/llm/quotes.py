@@ -1,10 +1,11 @@
 """Conversations rebuilt from messages that quote one another.
 
 Replies in mail and forums repeat what they answer, each line behind one ``>`` per level of quoting.
-The levels of every message are taken apart and each passage is normalised and hashed. A reply's
-first quoted level is joined to the message that wrote it: by that text together with the level below
-it, else by the text alone, else by its longest quoted paragraph. Messages that are linked by replies
-form a conversation, without the quotes.
+The levels of every message are taken apart and each passage is normalised and hashed. A reply is
+joined to the message that wrote its first quoted level: by that text together with the level below
+it, else by the text alone, else by its longest quoted paragraph. Where that message is missing, the
+next level is looked for, and so on. Messages that are linked by replies form a conversation, without
+the quotes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def _lines(text: Column) -> Column:
         lambda line: F.struct(level(line).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("text")))
 
 
-def _level(lines: Column, level: int) -> Column:
+def _level(lines: Column, level: Column) -> Column:
     wanted = F.filter(lines, lambda line: (line["level"] == level) & ~line["text"].rlike(_ATTRIBUTION))
     return F.btrim(F.array_join(F.transform(wanted, lambda line: line["text"]), "\n"), F.lit(" \t\r\n"))
 
@@ -51,22 +52,28 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     """``(conversation_id, message_id, parent_id, role, text)`` for messages ``(message_id, role, text)``.
 
     Ids rise with time, so ordering a conversation by ``message_id`` puts every reply after what it
-    answers. ``text`` is what the author added. ``parent_id`` is the earliest message with the quoted
-    text, null if there is none before the reply; ``conversation_id`` is the id of the conversation's
-    first message. A null text counts as empty. Messages with the same id are one node and keep
-    their rows.
+    answers. ``text`` is what the author added. ``parent_id`` is the earliest message with the
+    quoted text, of the shallowest level of quoting that is found; null if none is.
+    ``conversation_id`` is the id of the conversation's first message. A null text counts as empty.
+    Messages with the same id are one node and keep their rows.
     """
     lines = messages.select(F.col("message_id").cast("bigint").alias("message_id"), "role", _lines(F.col("text")).alias("lines"))
-    levels = lines.select("message_id", "role", *(_level(F.col("lines"), i).alias(f"level_{i}") for i in range(3)))
-    written = stored(levels.select(
-        "message_id", "role", F.col("level_0").alias("text"), _keys(F.col("level_0"), F.col("level_1")).alias("own"),
-        _keys(F.col("level_1"), F.col("level_2")).alias("quoted")), "quote-keys")
-
-    originals = written.select("message_id", F.explode("own").alias("key")).groupBy("key").agg(F.min("message_id").alias("parent_id"))
+    text_at = lambda level: _level(F.col("lines"), level)
+    depths = F.array_sort(F.array_distinct(F.transform("lines", lambda line: line["level"])))
+    quotes = F.transform(F.filter(depths, lambda level: level > 0), lambda level: F.struct(
+        level.alias("level"), text_at(level).alias("text"), text_at(level + 1).alias("below")))
+    written = stored(lines.select(
+        "message_id", "role", text_at(F.lit(0)).alias("text"), text_at(F.lit(1)).alias("below"), quotes.alias("quotes")), "quote-levels")
+
+    own = written.select("message_id", F.explode(_keys(F.col("text"), F.col("below"))).alias("key"))
+    quoted = (
+        written.select("message_id", F.explode("quotes").alias("quote"))
+        .select("message_id", F.col("quote.level").alias("level"), F.posexplode(_keys(F.col("quote.text"), F.col("quote.below"))).alias("choice", "key"))
+    )
+    originals = own.groupBy("key").agg(F.min("message_id").alias("parent_id"))
     links = stored(
-        written.select("message_id", F.posexplode("quoted").alias("choice", "key")).join(originals, "key")
-        .where("parent_id < message_id").groupBy("message_id").agg(F.min_by("parent_id", "choice").alias("parent_id")),
-        "reply-links")
+        quoted.join(originals, "key").where("parent_id < message_id").groupBy("message_id")
+        .agg(F.min_by("parent_id", F.struct("level", "choice")).alias("parent_id")), "reply-links")
     nodes = links.select(F.explode(F.array("message_id", "parent_id")).alias("node")).distinct()
     groups = connected_components(nodes, links.select(F.col("message_id").alias("src"), F.col("parent_id").alias("dst")))
     return (
