@@ -160,11 +160,12 @@ def test_conversations_from_quotes(spark):
     assert rows[3].text == "Thanks!" and rows[7].text == ""
 
 
-def test_replies_find_deeper_quotes(spark):
-    # Invented messages: an exchange whose second and third message are missing.
+def test_replies_find_the_nearest_message_and_deeper_quotes(spark):
+    # Invented messages: two exchanges that open alike, and one whose second and third message are missing.
     messages = [
+        (1, "Hello there"), (2, "First answer\n> Hello there"), (11, "Hello there"), (12, "Second answer\n> Hello there"),
         (21, "A question"), (24, "Last word\n> Lost reply\n>> Lost answer\n>>> A question"), (25, "More\n> \n>> A question"),
     ]
     rows = linked_conversations(spark.createDataFrame([(i, "user", text) for i, text in messages], "message_id long, role string, text string"))
     assert {r.message_id: (r.conversation_id, r.parent_id) for r in rows.collect()} == {
-        21: (21, None), 24: (21, 21), 25: (21, 21)}
+        1: (1, None), 2: (1, 1), 11: (11, None), 12: (11, 11), 21: (21, None), 24: (21, 21), 25: (21, 21)}

@@ -4,13 +4,13 @@ Replies in mail and forums repeat what they answer, each line behind one ``>`` p
 The levels of every message are taken apart and each passage is normalised and hashed. A reply is
 joined to the message that wrote its first quoted level: by that text together with the level below
 it, else by the text alone, else by its longest quoted paragraph. Where that message is missing, the
-next level is looked for, and so on. Messages that are linked by replies form a conversation, without
-the quotes.
+next level is looked for, and so on. Of several messages with the text, the nearest earlier one
+counts. Messages that are linked by replies form a conversation, without the quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlake.llm.steps import stored
@@ -48,11 +48,34 @@ def _keys(text: Column, below: Column) -> Column:
         F.transform(by_length, lambda x: named("part", x["p"]))))
 
 
+def _nearest_before(own: DataFrame, quoted: DataFrame) -> DataFrame:
+    """Add to ``quoted`` the ``parent_id``: the largest smaller ``message_id`` in ``own`` with the same ``key``.
+
+    Ids are cut into ranges of about equally many rows. A range is searched by itself, then the last
+    ids of the ranges before it, so a text that very many messages have is spread over the ranges.
+    """
+    ranges = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = own.withColumn("own", F.lit(True)).unionByName(quoted.withColumn("own", F.lit(False)), allowMissingColumns=True)
+    rows = stored(rows.repartitionByRange(ranges, "message_id").withColumn("range", F.spark_partition_id()), "quote-ranges")
+    written = F.when(F.col("own"), F.col("message_id"))
+    inside = Window.partitionBy("key", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = (
+        rows.groupBy("key", "range").agg(F.max(written).alias("last"))
+        .select("key", "range", F.max("last").over(earlier).alias("before")).where("before is not null")
+    )
+    return (
+        rows.withColumn("inside", F.max(written).over(inside)).where("not own").join(ends, ["key", "range"], "left")
+        .withColumn("parent_id", F.coalesce("inside", "before")).where("parent_id is not null")
+        .select(*quoted.columns, "parent_id")
+    )
+
+
 def linked_conversations(messages: DataFrame) -> DataFrame:
     """``(conversation_id, message_id, parent_id, role, text)`` for messages ``(message_id, role, text)``.
 
     Ids rise with time, so ordering a conversation by ``message_id`` puts every reply after what it
-    answers. ``text`` is what the author added. ``parent_id`` is the earliest message with the
+    answers. ``text`` is what the author added. ``parent_id`` is the nearest earlier message with the
     quoted text, of the shallowest level of quoting that is found; null if none is.
     ``conversation_id`` is the id of the conversation's first message. A null text counts as empty.
     Messages with the same id are one node and keep their rows.
@@ -70,10 +93,10 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
         written.select("message_id", F.explode("quotes").alias("quote"))
         .select("message_id", F.col("quote.level").alias("level"), F.posexplode(_keys(F.col("quote.text"), F.col("quote.below"))).alias("choice", "key"))
     )
-    originals = own.groupBy("key").agg(F.min("message_id").alias("parent_id"))
     links = stored(
-        quoted.join(originals, "key").where("parent_id < message_id").groupBy("message_id")
-        .agg(F.min_by("parent_id", F.struct("level", "choice")).alias("parent_id")), "reply-links")
+        _nearest_before(own, quoted).groupBy("message_id")
+        .agg(F.min(F.struct("level", "choice", (-F.col("parent_id")).alias("nearest"))).alias("best"))
+        .select("message_id", (-F.col("best.nearest")).alias("parent_id")), "reply-links")
     nodes = links.select(F.explode(F.array("message_id", "parent_id")).alias("node")).distinct()
     groups = connected_components(nodes, links.select(F.col("message_id").alias("src"), F.col("parent_id").alias("dst")))
     return (
