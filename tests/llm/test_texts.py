@@ -131,6 +131,14 @@ def test_mix(documents):
     assert mix(docs.limit(0).withColumn("size", F.lit(1))).count() == 0
 
 
+def test_mix_goes_on_after_a_block_with_a_very_long_document(spark):
+    sizes = [(i, "a", 100) for i in range(2000)] + [(2000 + i, "a", 300_000) for i in range(40)] + [(3000, "b", 9_000_000)]
+    rows = mix(spark.createDataFrame(sizes, "doc_id long, source string, size long"), weights=(1, 149)).where("source = 'a'").collect()
+    taken = sum(r.size * r.copies for r in rows)
+    assert 100_000 < rows[0].target < 150_000 and abs(taken - rows[0].target) <= 100
+    assert all(len(r.shards) == r.copies for r in rows)
+
+
 def test_packing(documents):
     sequence, offset, capacity = best_fit(np.array([5, 3, 8, 2, 0, 8]), (4, 8))
     assert capacity.sum() == 28 and offset[4] >= 0

@@ -2,7 +2,9 @@
 
 Each source has a target number of words. Its documents are dealt into blocks by a hash, which
 permutes them; the source gives all its blocks as often as the target demands, then whole blocks
-while they fit, then documents of one last block. The blocks that the sources give are exact quotas.
+while they fit, then documents of the block that doesn't fit. While words are still missing, it goes
+on with the blocks after that one, without the documents that are too long for what is missing. The
+blocks that the sources give are exact quotas.
 A tree splits them among output shards: at each node a multivariate hypergeometric draw decides how
 many blocks of each source go left, so every shard holds a fair random share and none is used twice.
 Within a shard, documents are ordered by a hash.
@@ -62,20 +64,63 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int = 0) -> np.ndarray:
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Documents of a source's last block that fit what is left, in hashed order.
-
-    One more document may follow where going over the target by it comes nearer than stopping short.
-    """
-    left, chosen, others = float(rows["left"].iloc[0]), [], []
-    for doc_id, size in rows.sort_values(["order", "doc_id"])[["doc_id", "size"]].itertuples(index=False):
+    """Documents of a block that fit what is left, in hashed order. Rows with one id count together."""
+    left, chosen = float(rows["left"].iloc[0]), []
+    same = rows.groupby("doc_id", as_index=False).agg({"order": "first", "size": "sum"})
+    for doc_id, size in same.sort_values(["order", "doc_id"])[["doc_id", "size"]].itertuples(index=False):
         if size <= left:
-            chosen.append(doc_id)
+            chosen.append((int(rows["_source"].iloc[0]), doc_id, size))
             left -= size
-        else:
-            others.append((size, doc_id))
-    if others and min(others)[0] < 2 * left:
-        chosen.append(min(others)[1])
-    return pd.DataFrame({"doc_id": pd.Series(chosen, dtype="int64")})
+    return pd.DataFrame(chosen, columns=["_source", "_chosen", "words"])
+
+
+def _last_turn(placed: DataFrame, missing: dict[int, float]) -> tuple[DataFrame, DataFrame]:
+    """What sources give towards their ``missing`` words, beyond the turns that take all documents.
+
+    Returns ``(_source, _block, fits)``, blocks that give every document of up to ``fits`` words, and
+    ``(_chosen)``, further documents. One more document may follow where going over the target by it
+    comes nearer than stopping short.
+    """
+    spark = placed.sparkSession
+    chosen = spark.createDataFrame([], "_source int, _chosen bigint, words bigint")
+    left, spans = dict(missing), []
+    going = {source: 0 for source, words in left.items() if words >= 1}
+    up_to = Window.partitionBy("_source").orderBy("_block")
+    while going:
+        now = spark.createDataFrame([(i, first, left[i]) for i, first in going.items()], "_source int, _first int, left double")
+        fitting = placed.join(F.broadcast(now), "_source").where("_block >= _first and size <= left")
+        ends = (
+            fitting.groupBy("_source", "_block", "left").agg(F.sum("size").alias("words"))
+            .withColumn("after", F.col("left") - F.sum("words").over(up_to)).groupBy("_source")
+            .agg(F.min(F.when(F.col("after") < 0, F.struct("_block", (F.col("after") + F.col("words")).alias("left")))).alias("cut"),
+                 F.min(F.when(F.col("after") >= 0, F.col("after"))).alias("after")).collect()
+        )
+        cuts = {r["_source"]: r["cut"] for r in ends if r["cut"]}
+        spans += [(r["_source"], going[r["_source"]], r["cut"]["_block"] - 1 if r["cut"] else None, left[r["_source"]]) for r in ends]
+        left |= {r["_source"]: r["cut"]["left"] if r["cut"] else r["after"] for r in ends}
+        going = {}
+        if cuts:
+            cut = spark.createDataFrame([(i, c["_block"], c["left"]) for i, c in cuts.items()], "_source int, _block int, left double")
+            filled = stored(
+                placed.join(F.broadcast(cut), ["_source", "_block"]).where("size <= left")
+                .select("_source", F.col("doc_id").cast("bigint").alias("doc_id"), "size", "left", F.col("_order").alias("order"))
+                .groupBy("_source").applyInPandas(_fill, chosen.schema), "mix-last-documents")
+            for r in filled.groupBy("_source").agg(F.sum("words").alias("words")).collect():
+                left[r["_source"]] -= r["words"]
+            chosen = chosen.unionByName(filled)
+            going = {i: c["_block"] + 1 for i, c in cuts.items() if left[i] >= 1}
+    ranges = spark.createDataFrame(spans, "_source int, first int, last int, fits double")
+    blocks = stored(
+        placed.select("_source", "_block").distinct().join(F.broadcast(ranges), "_source")
+        .where("_block >= first and (last is null or _block <= last)")
+        .groupBy("_source", "_block").agg(F.max("fits").alias("fits")), "mix-last-blocks")
+    short = spark.createDataFrame(list(left.items()), "_source int, left double")
+    one_more = (
+        placed.join(F.broadcast(short), "_source").where("size < 2 * left").join(blocks, ["_source", "_block"], "left")
+        .where("fits is null or size > fits").join(chosen.select("_chosen"), F.col("doc_id") == F.col("_chosen"), "left_anti")
+        .groupBy("_source").agg(F.min(F.struct("size", "doc_id"))["doc_id"].cast("bigint").alias("_chosen"))
+    )
+    return blocks, stored(chosen.select("_chosen").unionByName(one_more.select("_chosen")).distinct(), "mix-chosen")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -87,7 +132,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     """
     spark = docs.sparkSession
     # The plan needs sizes only; written first, they aren't counted anew from the texts at each step.
-    sizes = stored(docs.select("doc_id", "source", "size"), "mix-sizes")
+    sizes = stored(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size")), "mix-sizes")
     sources = (
         sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs")).collect()
     )
@@ -110,26 +155,20 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
 
     placed = in_blocks(sizes)
 
-    before = Window.partitionBy("_source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    up_to = Window.partitionBy("_source").orderBy("_block")
-    rest = F.col("target") - F.col("_passes") * F.col("source_size")
+    missing = {i: t - r["words"] * int(t // r["words"]) if r["words"] else 0.0 for i, (r, t) in enumerate(zip(sources, wanted, strict=True))}
+    partly, last = _last_turn(placed, missing)
+    in_last_turn = (F.coalesce("size", F.lit(0)) <= F.coalesce("fits", F.lit(-1.0))) | F.col("_chosen").isNotNull()
+    # A block of which the last turn takes less than half isn't dealt in that turn; its few documents are spread by a hash.
     blocks = (
-        placed.groupBy("_source", "_block", "_passes", "target", "source_size").agg(F.sum("size").alias("words"))
-        .withColumn("left", rest - F.coalesce(F.sum("words").over(before), F.lit(0)))
-        .select("_source", "_block", "_passes", F.row_number().over(up_to).alias("rank"),
-                F.count(F.lit(1)).over(Window.partitionBy("_source")).alias("n"), "left",
-                (F.col("words") <= F.col("left")).alias("whole"),
-                ((F.col("words") > F.col("left")) & (F.col("left") > 0)).alias("cut"))
-    )
-    last = (
-        placed.join(blocks.where("cut").select("_source", "_block", "left"), ["_source", "_block"])
-        .select("_source", F.col("doc_id").cast("bigint").alias("doc_id"), "size", "left", F.col("_order").alias("order"))
-        .groupBy("_source").applyInPandas(_fill, "doc_id bigint").distinct()
-        .select(F.col("doc_id").alias("_chosen"))
+        placed.join(partly, ["_source", "_block"], "left").join(last, F.col("doc_id") == F.col("_chosen"), "left")
+        .groupBy("_source", "_block", "_passes", "fits")
+        .agg(F.sum("size").alias("words"), F.sum(F.when(in_last_turn, F.col("size")).otherwise(0)).alias("taken"))
+        .withColumn("dealt", (F.col("taken") > 0) & (2 * F.col("taken") >= F.col("words")))
     )
-    last = stored(last, "mix-last-documents")
-
-    given = blocks.withColumn("times", F.col("_passes") + (F.col("whole") | F.col("cut")).cast("int"))
+    given = stored(blocks.select(
+        "_source", "_block", "_passes", "fits", (F.col("_passes") + F.col("dealt").cast("int")).alias("times"),
+        F.row_number().over(Window.partitionBy("_source").orderBy(F.desc("dealt"), "_block")).alias("rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("_source")).alias("n")), "mix-given")
     quotas = {r["_source"]: r["times"] for r in given.groupBy("_source").agg(F.sum("times").alias("times")).collect()}
     shards = max(1, round(sum(wanted) / SHARD_WORDS))
     split = split_quotas(np.array([quotas.get(i, 0) for i in range(len(sources))]), shards)
@@ -147,13 +186,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
         units.join(ranges, ["_source", "unit"]).groupBy("_source", "_block")
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("turn", "shard"))), lambda x: x["shard"]).alias("_homes"))
     )
-    decided = stored(blocks.select("_source", "_block", "whole").join(homes, ["_source", "_block"], "left"), "mix-blocks")
-    copies = F.col("_passes") + F.when(F.col("whole") | F.col("_chosen").isNotNull(), 1).otherwise(0)
+    decided = stored(given.select("_source", "_block", "fits").join(homes, ["_source", "_block"], "left"), "mix-blocks")
+    spread = F.array(F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int"))
     return (
         in_blocks(docs).join(decided, ["_source", "_block"])
         .join(last, F.col("doc_id") == F.col("_chosen"), "left")
-        .withColumn("copies", copies.cast("int"))
-        .withColumn("shards", F.slice(F.coalesce("_homes", F.array().cast("array<int>")), F.lit(1), F.col("copies")))
+        .withColumn("copies", (F.col("_passes") + in_last_turn.cast("int")).cast("int"))
+        .withColumn("shards", F.slice(F.concat(F.coalesce("_homes", F.array().cast("array<int>")), spread), F.lit(1), F.col("copies")))
         .select(*docs.columns, "source_size", "target", "copies", "shards")
     )
 
