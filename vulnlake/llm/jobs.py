@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm import (
+    contamination,
+    filter_audit,
     fingerprints,
     language,
     licenses,
@@ -14,6 +16,7 @@ from vulnlake.llm import (
     passages,
     personal_data,
     simhash,
+    token_alignment,
     vectors,
 )
 from vulnlake.llm.text import word_count
@@ -68,3 +71,21 @@ def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MinHash fingerprints of every document and of an edited version of it."""
     return fingerprints.edited_fingerprints(_documents(spark, tables_dir))
+
+
+def filter_interactions_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order of them, per language."""
+    return filter_audit.filter_interactions(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")).drop("filter")
+
+
+def token_alignment_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level BPE and a sentencepiece model agree on the tokens of every document."""
+    return token_alignment.token_alignment(_documents(spark, tables_dir))
+
+
+def benchmark_text_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold text of benchmark items: words hit, and a digest of the items."""
+    found = contamination.benchmark_overlap(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", F.size("hits").cast("bigint").alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
