@@ -27,7 +27,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Ends looked up together; the search for the last of them gallops.
 RUN_ENDS = 256
 #: Texts whose tokens are held at a time.
-TEXTS_AT_ONCE = 100
+TEXTS_AT_ONCE = 250
 
 
 def file_content(spark: SparkSession, path: str) -> bytes:
@@ -104,16 +104,17 @@ def aligned_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenizerPair(ranks, model)
-        for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            rows = [pair.align(*tokens) for start in range(0, len(texts), TEXTS_AT_ONCE)
-                    for tokens in pair.encode(texts[start:start + TEXTS_AT_ONCE])]
-            n_a, n_b, groups, links = zip(*rows, strict=True) if rows else ((), (), (), ())
-            offsets = np.cumsum([0, *map(len, links)])
-            numbers = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate([np.empty(0, np.int64), *links]))
-            counts = (pa.array(n, pa.int64()) for n in (n_a, n_b, np.diff(offsets)))
-            yield pa.record_batch([batch.column(0), *counts, pa.array(groups, pa.binary()).cast(pa.string()), numbers],
-                                  ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                rows = [pair.align(*tokens) for tokens in pair.encode([text or "" for text in batch.column(1).to_pylist()])]
+                n_a, n_b, groups, links = zip(*rows, strict=True)
+                offsets = np.cumsum([0, *map(len, links)])
+                numbers = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(links))
+                counts = (pa.array(n, pa.int64()) for n in (n_a, n_b, np.diff(offsets)))
+                yield pa.record_batch(
+                    [batch.column(0), *counts, pa.array(groups, pa.binary()).cast(pa.string()), numbers],
+                    ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         align, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>")
