@@ -11,7 +11,13 @@ from vulnlake.operators.explore import facet_predicate
 from vulnlake.operators.features import real_date
 from vulnlake.operators.gold import correlation_matrix
 from vulnlake.operators.graph import connected_components
-from vulnlake.plans.lake_jobs import incremental_release_ingest_job, read_gold_job
+from vulnlake.plans.lake_jobs import (
+    full_refresh_job,
+    gold_build_job,
+    incremental_release_ingest_job,
+    load_silver_job,
+    read_gold_job,
+)
 from vulnlake.sources.sinks import CSV_OPTIONS, read_csv
 from vulnlake.sources.storage import lake_root, new_work_dir, publish
 
@@ -60,11 +66,23 @@ def test_csv_keeps_empty_and_null_apart(spark):
     assert sorted(map(tuple, read_csv(spark, path, "i int, t string").collect())) == [(1, ""), (2, None), (3, " a ")]
 
 
-def test_layers_belong_to_a_place_and_a_date(spark, data_root):
-    first, second = date(2026, 7, 1), date(2026, 7, 2)
-    assert lake_root(spark, "/data", first) == lake_root(spark, "file:/data", first) != lake_root(spark, "/data", second)
+def test_silver_is_returned_as_stored_and_replaced_by_a_refresh(spark, data_root):
+    assert lake_root(spark, "/data") == lake_root(spark, "file:/data") != lake_root(spark, "/other")
     folder = f"{data_root}/sf0.001"
-    assert read_gold_job(spark, folder, date(2026, 7, 3)).count() == 6
+    older, newer = date(2026, 6, 1), date(2026, 7, 1)
+
+    def age(silver):
+        return silver.agg(F.min("days_since_added")).first()[0]
+
+    full_refresh_job(spark, folder, older)
+    stored = age(load_silver_job(spark, folder, older))
+    assert age(load_silver_job(spark, folder, newer)) == stored
+    # Gold and reports are for their own date, so they bring silver up to it.
+    assert read_gold_job(spark, folder, newer).count() == 6
+    gold_build_job(spark, folder, newer)
+    assert age(load_silver_job(spark, folder, older)) == stored + 30
+    full_refresh_job(spark, folder, older)
+    assert age(load_silver_job(spark, folder, newer)) == stored
 
 
 def test_a_second_ingest_loads_nothing_twice(spark, data_root):

@@ -111,29 +111,6 @@ def test_plans_stay_on_the_jvm(spark, data_root):
         assert "Python" not in plan, name
 
 
-def test_catalog_csv_reads_quoted_fields(spark, tmp_path):
-    # A made-up release file with doubled quotes, a line break inside a field, edge spaces and markers.
-    text = (
-        "cveID,vendorProject,product,vulnerabilityName,dateAdded,shortDescription,requiredAction,"
-        "dueDate,knownRansomwareCampaignUse,notes,cwes\n"
-        'CVE-2024-0001,Acme ,"Gate, Proxy","Acme ""Gate"" Flaw",2024-01-02,"two\nlines",Patch.,'
-        '2024-01-23,Known,N/A,"CWE-20, CWE-79"\n'
-        "CVE-2024-0002,Østerdal Data,Hub,Hub Flaw,2024-01-03,,Patch.,TBD,Unknown, N/A,NULL\n"
-    )
-    path = tmp_path / "release.csv"
-    path.write_text(text, encoding="utf-8")
-    from vulnlake.sources.catalog import read_catalog_csv
-
-    rows = sorted(read_catalog_csv(spark, str(path), release_id=1).collect(), key=lambda r: r["cveID"])
-    assert rows[0]["vendorProject"] == "Acme "
-    assert rows[0]["product"] == "Gate, Proxy"
-    assert rows[0]["vulnerabilityName"] == 'Acme "Gate" Flaw'
-    assert rows[0]["shortDescription"] == "two\nlines"
-    assert rows[0]["notes"] is None and rows[0]["cwes"] == "CWE-20, CWE-79"
-    assert rows[1]["shortDescription"] is None and rows[1]["notes"] == " N/A" and rows[1]["cwes"] is None
-    assert rows[0]["line_no"] < rows[1]["line_no"] and {r["release_id"] for r in rows} == {1}
-
-
 def test_single_view_filter_and_figures(spark):
     rows = catalog_rows(bronze(spark, [
         {"vendorProject": "A", "knownRansomwareCampaignUse": "Known"},

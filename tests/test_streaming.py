@@ -4,10 +4,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from vulnlake.plans.jobs import feed, release_table
+from vulnlake.functions import entry_key
+from vulnlake.operators.explore import search_catalog
+from vulnlake.operators.silver import catalog_rows
+from vulnlake.plans import stream_jobs
+from vulnlake.plans.jobs import feed, release_table, saved_searches
 from vulnlake.sources.storage import join_path, new_work_dir
 from vulnlake.streaming import queries as q
-from vulnlake.streaming.feed import EpochSink, replay
+from vulnlake.streaming.feed import EpochSink, landed_releases, replay
 
 
 def test_alerts_and_new_entries_are_written_once_across_restarts(spark, data_root):
@@ -30,6 +34,27 @@ def test_alerts_and_new_entries_are_written_once_across_restarts(spark, data_roo
     assert raw_alerts.count() == raw_alerts.select("cve_id").distinct().count()
     assert raw_alerts.select("epoch").distinct().count() > 1
     new_entries = entries.read_all(spark, "release_id bigint, new_entries bigint").agg(F.sum("new_entries")).first()[0]
-    from vulnlake.functions import entry_key
-
     assert new_entries == rows.select(entry_key(F.col("cveID"))).distinct().count()
+
+
+def test_search_alerts_survive_a_stop(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    bronze, searches = feed(spark, folder), saved_searches(spark, folder)
+    hits = search_catalog(catalog_rows(bronze), searches).where("not error").select("search_id", "line_no")
+    lines = bronze.select("line_no", "release_id", entry_key(F.col("cveID")).alias("cve_id")).distinct()
+    first = hits.join(lines, "line_no").groupBy("search_id", "cve_id").agg(F.min(F.struct("release_id", "line_no")).alias("at"))
+    expected = first.join(searches, "search_id").select("search_id", "cve_id", "owner", "at.release_id", "at.line_no")
+
+    root, landing = stream_jobs._workspace(spark, folder, "saved-search-alerts")
+    releases = release_table(spark, folder)
+    early = releases.orderBy("release_id").limit(200)
+    sink = EpochSink(f"{root}/sink")
+    replay(spark, bronze, early, landing, [lambda: q.search_alerts_writer(spark, landing, searches, f"{root}/checkpoint", sink)], 120)
+    before = len(sink.epochs(spark))
+    assert 0 < len(landed_releases(spark, landing)) <= 200
+    found = stream_jobs.stream_saved_search_alerts_job(spark, folder)
+    assert sorted(found.collect()) == sorted(expected.collect())
+    epochs = len(sink.epochs(spark))
+    assert epochs > before
+    assert stream_jobs.stream_saved_search_alerts_job(spark, folder).count() == expected.count()
+    assert len(sink.epochs(spark)) == epochs

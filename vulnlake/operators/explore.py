@@ -90,22 +90,42 @@ def view_kpis(view: DataFrame) -> DataFrame:
     )
 
 
-def _view_ids(views: Sequence[Row]) -> Column:
-    hits = [
-        F.when(facet_predicate(v["years"], v["risk_levels"], v["ransomware"], v["vendor_names"]), F.lit(v["view_id"]))
-        for v in views
-    ]
-    return F.array_compact(F.array(*hits)) if hits else F.array().cast("array<bigint>")
+FACETS = ("year_added", "risk_level", "ransomware_known", "vendor")
 
 
-def with_view_ids(df: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per (view, row kept by it), with ``view_id`` added."""
-    defs = _definitions(views, "view_id")
-    empty = df.withColumn("view_id", F.lit(None).cast("bigint")).limit(0)
-    return _union_all(
-        (df.withColumn("view_id", F.explode(_view_ids(chunk).cast("array<bigint>"))) for chunk in _chunks(defs)),
-        empty,
-    )
+def view_keys(views: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """``(view_id, restricted, key)``: one row per view and combination of the facet values it asks for.
+
+    ``restricted`` has a bit for each facet with a choice; ``key`` holds it, the chosen values (null for
+    a free facet) and the columns named in ``also``.
+    """
+    chosen = {
+        "year_added": F.col("years"), "risk_level": F.col("risk_levels"), "vendor": F.col("vendor_names"),
+        "ransomware_known": F.when(F.col("ransomware") != "all", F.array("ransomware")),
+    }
+    limits = [F.coalesce(F.size(chosen[facet]) > 0, F.lit(False)) for facet in FACETS]
+    keys = views.withColumn("restricted", sum((limit.cast("int") * 2**i for i, limit in enumerate(limits)), F.lit(0)))
+    for facet, limit in zip(FACETS, limits, strict=True):
+        values = F.array_compact(F.array_distinct(chosen[facet]))
+        keys = keys.withColumn(facet, F.explode(F.when(limit, values).otherwise(F.array(F.lit(None)))))
+    return keys.select("view_id", "restricted", F.struct("restricted", *FACETS, *also).alias("key"))
+
+
+def with_view_ids(df: DataFrame, views: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row per (view, row kept by it), with ``view_id`` added.
+
+    Views are matched by an equi-join, however many there are: a row has one key for each set of
+    restricted facets that occurs, of which four facets allow sixteen. Columns named in ``also`` have to
+    be equal in both tables as well, null being equal to null.
+    """
+    keys = view_keys(views, also)
+    occurring = [row["restricted"] for row in keys.select("restricted").distinct().collect()] or [0]
+    own = [
+        F.struct(F.lit(bits).alias("restricted"),
+                 *(F.when(F.lit(bool(bits >> i & 1)), F.col(facet)).alias(facet) for i, facet in enumerate(FACETS)), *also)
+        for bits in sorted(occurring)
+    ]
+    return df.withColumn("key", F.explode(F.array(*own))).join(keys.select("view_id", "key"), "key").drop("key")
 
 
 def facet_filter(silver: DataFrame, views: DataFrame) -> DataFrame:
@@ -196,18 +216,23 @@ def match_text(regex_text: str, fields: Sequence[str] = SEARCH_FIELDS) -> Column
     return cond
 
 
-def with_search_ids(df: DataFrame, searches: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
-    """One row per (valid search, matching row), with ``search_id`` added."""
+def with_search_ids(df: DataFrame, searches: DataFrame, fields: Sequence[str] = SEARCH_FIELDS,
+                    unsearched: bool = False) -> DataFrame:
+    """One row per (valid search, matching row), with ``search_id`` added.
+
+    With ``unsearched``, every row comes once more without a search.
+    """
     defs = _definitions(checked_searches(searches).where(~F.col("error")), "search_id")
 
-    def ids(chunk: Sequence[Row]) -> Column:
-        hits = [F.when(match_text(s["regex"], fields), F.lit(s["search_id"])) for s in chunk]
-        return F.array_compact(F.array(*hits))
+    def ids(chunk: Sequence[Row], also_none: bool) -> Column:
+        hits = F.array(*[F.when(match_text(s["regex"], fields), F.lit(s["search_id"])) for s in chunk])
+        found = F.array_compact(hits.cast("array<bigint>"))
+        return F.concat(F.array(F.lit(None).cast("bigint")), found) if also_none else found
 
-    empty = df.withColumn("search_id", F.lit(None).cast("bigint")).limit(0)
+    plain = df.withColumn("search_id", F.lit(None).cast("bigint"))
     return _union_all(
-        (df.withColumn("search_id", F.explode(ids(chunk).cast("array<bigint>"))) for chunk in _chunks(defs)),
-        empty,
+        (df.withColumn("search_id", F.explode(ids(chunk, unsearched and not i))) for i, chunk in enumerate(_chunks(defs))),
+        plain if unsearched else plain.where(F.lit(False)),
     )
 
 
@@ -240,6 +265,16 @@ def saved_search_hit_counts(silver: DataFrame, searches: DataFrame) -> DataFrame
     )
 
 
+def view_search_rows(rows: DataFrame, views: DataFrame, searches: DataFrame) -> DataFrame:
+    """What every saved view exports: its rows, and those of them that each search of its owner matches.
+
+    ``search_id`` is null for the whole view. The catalog is read once per chunk of searches.
+    """
+    owned = views.join(searches.select("owner", "search_id"), "owner")
+    exports = owned.unionByName(views.withColumn("search_id", F.lit(None).cast("bigint")))
+    return with_view_ids(with_search_ids(rows, searches, unsearched=True), exports, also=["search_id"])
+
+
 def search_rows(silver: DataFrame, pattern: str, literal: bool = False) -> DataFrame:
     """Rows matched by one search text, with the display columns; an invalid regex fails the job."""
     return silver.where(match_text(search_regex_text(pattern, literal))).select(*DISPLAY_COLUMNS)

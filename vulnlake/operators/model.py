@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions import strip_edges
 from vulnlake.operators.features import cwe_tokens
+from vulnlake.operators.sequence import global_ranks
 
 LABELS = {"Known": 1.0, "Unknown": 0.0}
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -78,8 +79,29 @@ def split_by_publication(bronze: DataFrame, releases: DataFrame, cutoff: datetim
     return rows.where(F.col("_before")).drop("_before"), rows.where(~F.col("_before")).drop("_before")
 
 
-def ransomware_use_model(bronze: DataFrame, releases: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Train on earlier releases, then score every labelled row of later ones."""
+def scored_later_rows(bronze: DataFrame, releases: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Train on earlier releases, then add ``p_known`` and ``label`` to every labelled row of later ones."""
     train, later = split_by_publication(bronze, releases, cutoff)
-    model = fit(train)
-    return score(model, later).select("line_no", "cveID", "p_known")
+    return score(fit(train), later)
+
+
+def ransomware_use_model(bronze: DataFrame, releases: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Every labelled row of later releases with the probability learned from earlier ones."""
+    return scored_later_rows(bronze, releases, cutoff).select("line_no", "cveID", "p_known")
+
+
+def calibration(scored: DataFrame, folder: str, parts: int = 10) -> DataFrame:
+    """How often rows are known for ransomware use, per part of equal size by rising ``p_known``.
+
+    ``scored`` has (p_known, label, line_no); ``folder`` is a new one for the ranked rows. The first parts
+    hold one row more if the count can't be divided evenly. Parts without rows are left out.
+    """
+    ranked = global_ranks(scored.select("p_known", "label", "line_no"), ["p_known", "line_no"], folder)
+    size, more = F.floor(F.col("rows") / parts), F.col("rows") % parts
+    in_larger = F.col("rank") < more * (size + 1)
+    part = F.when(in_larger, F.floor(F.col("rank") / (size + 1))).otherwise(
+        more + F.floor(F.try_divide(F.col("rank") - more * (size + 1), size)))
+    return ranked.groupBy((part + 1).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("p_known").alias("min_p"), F.max("p_known").alias("max_p"),
+        F.avg("p_known").alias("mean_p"), F.sum("label").cast("bigint").alias("known"),
+    ).withColumn("known_rate", F.col("known") / F.col("rows"))

@@ -1,4 +1,4 @@
-"""The previous row of the same key in delivery order, without sending a whole key to one task.
+"""Neighbours, numbers and ranks of ordered rows, without sending a whole key or table to one task.
 
 A window partitioned by the key alone puts every row of a key into one task, and one key may
 hold a large share of the data. Here rows are windowed per (key, block), where a block is a
@@ -52,3 +52,51 @@ def with_previous(
     for c in carry:
         out = out.withColumn(f"previous_{c}", F.col("_prev")[c])
     return out.drop("_blk_line", "_prev_in_block", "_first_in_block", "_last_in_block", "_prev_block_last", "_prev")
+
+
+def numbered_with_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    following: str,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    release_col: str = "release_id",
+    line_col: str = "line_no",
+) -> DataFrame:
+    """Add ``number``, the row's place within its key from one, and ``next``, ``following`` of the key's next row.
+
+    Rows are counted per block; a block starts at the running total of the key's earlier blocks.
+    """
+    keys, order = list(keys), [release_col, line_col]
+    d = df.withColumn("_blk_line", F.floor(F.col(line_col) / F.lit(block_lines)))
+    block = [*keys, release_col, "_blk_line"]
+    in_block = Window.partitionBy(*block).orderBy(*order)
+    by_block = Window.partitionBy(*keys).orderBy(release_col, "_blk_line")
+    blocks = d.groupBy(*block).agg(F.count(F.lit(1)).alias("_rows"), F.min_by(F.struct(following), line_col).alias("_first"))
+    starts = blocks.select(
+        *block, F.coalesce(F.sum("_rows").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_block).alias("_next_block"))
+    return (
+        d.withColumns({"_place": F.row_number().over(in_block), "_next": F.lead(F.struct(following)).over(in_block)})
+        .join(starts, block)
+        .withColumns({"number": F.col("_before") + F.col("_place"), "next": F.coalesce("_next", "_next_block")[following]})
+        .drop("_blk_line", "_before", "_place", "_next", "_next_block")
+    )
+
+
+def global_ranks(df: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """Add ``rank``, the row's place in the whole table from zero, and ``rows``, their number.
+
+    Rows are dealt into ranges of ``order`` and kept in ``folder``, ranked within their range, and moved
+    on by the sizes of the ranges before. Give columns that tell rows apart, so that equal values don't
+    share one range.
+    """
+    df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).write.parquet(folder)
+    dealt = df.sparkSession.read.parquet(folder)
+    # One row per range.
+    every = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = dealt.groupBy("range").agg(F.count(F.lit(1)).alias("size")).select(
+        "range", F.sum("size").over(every).alias("rows"),
+        (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return dealt.withColumn("place", place).join(sizes, "range").withColumn(
+        "rank", F.col("before") + F.col("place")).drop("range", "place", "before")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vulnlake import DEFAULT_AS_OF
 from vulnlake.functions import MISSING_MARKERS
-from vulnlake.operators import approx, explore, features, gold, graph, model, releases, reports, stats, vendor, view_charts
+from vulnlake.operators import approx, explore, features, gold, graph, history, model, releases, reports, stats, vendor, view_charts
 from vulnlake.operators.features import standardize_columns
 from vulnlake.operators.silver import build_silver, catalog_rows
 from vulnlake.operators.vendor import with_vendor_features
@@ -27,6 +27,7 @@ from vulnlake.sources.catalog import (
     read_saved_searches,
     table_path,
 )
+from vulnlake.sources.storage import new_work_dir
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,3 +386,16 @@ def cwe_family_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor.vendor_name_variants(standardized(spark, tables_dir))
+
+
+def risk_posture_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.risk_posture_history(feed(spark, tables_dir), release_table(spark, tables_dir))
+
+
+def remediation_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.remediation_calendar(releases.current_fields(feed(spark, tables_dir), ("dateAdded", "dueDate")))
+
+
+def ransomware_use_model_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scored = model.scored_later_rows(feed(spark, tables_dir), release_table(spark, tables_dir))
+    return model.calibration(scored, new_work_dir(spark, "ranked-scores"))

@@ -8,7 +8,7 @@ replaces a layer for readers atomically and never deletes a previous version.
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from vulnlake.operators.reports import reports
 from vulnlake.operators.silver import DISPLAY_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, build_silver
 from vulnlake.operators.stats import ingest_summary
 from vulnlake.sources.catalog import BRONZE_COLUMNS, BRONZE_SCHEMA, read_feed
+from vulnlake.sources.release_files import read_release_files
 from vulnlake.sources.sinks import CSV_OPTIONS, read_csv
 from vulnlake.sources.storage import current_version, join_path, list_children, new_version_name, publish
 
@@ -93,9 +94,9 @@ def read_bronze(spark: SparkSession, lake: str) -> DataFrame:
 VALIDATED = "bronze_validated"
 
 
-def bronze_ingest(spark: SparkSession, feed_path: str, lake: str) -> DataFrame:
-    """Load the raw feed into a new bronze snapshot, log its size and date span, return it."""
-    write_bronze(read_feed(spark, feed_path), lake)
+def bronze_load(spark: SparkSession, delivered: DataFrame, lake: str) -> DataFrame:
+    """Store delivered rows as the new bronze snapshot, log its size and date span, return it."""
+    write_bronze(delivered, lake)
     bronze = read_bronze(spark, lake)
     summary = ingest_summary(bronze).first()
     log.info(
@@ -105,6 +106,11 @@ def bronze_ingest(spark: SparkSession, feed_path: str, lake: str) -> DataFrame:
     return bronze
 
 
+def bronze_ingest(spark: SparkSession, feed_path: str, lake: str) -> DataFrame:
+    """Load the raw feed into a new bronze snapshot and return it."""
+    return bronze_load(spark, read_feed(spark, feed_path), lake)
+
+
 # ---------------------------------------------------------------- silver
 
 def read_silver(spark: SparkSession, lake: str) -> DataFrame | None:
@@ -115,6 +121,12 @@ def read_silver(spark: SparkSession, lake: str) -> DataFrame | None:
     return spark.read.schema(SILVER_SCHEMA).parquet(version).select(*SILVER_COLUMNS)
 
 
+def silver_date(spark: SparkSession, lake: str) -> date | None:
+    """The as-of date of the current silver table, which its version's name ends with; None when absent."""
+    version = current_version(spark, silver_dir(lake))
+    return None if version is None else datetime.strptime(version[-8:], "%Y%m%d").date()
+
+
 def silver_build(spark: SparkSession, lake: str, as_of: date = DEFAULT_AS_OF, validated: bool = False) -> DataFrame:
     """Enrich the current bronze snapshot into a new silver version, partitioned by year added.
 
@@ -124,10 +136,19 @@ def silver_build(spark: SparkSession, lake: str, as_of: date = DEFAULT_AS_OF, va
     """
     bronze = spark.read.parquet(current_version(spark, join_path(lake, VALIDATED))) if validated else read_bronze(spark, lake)
     laid_out = build_silver(bronze, as_of).hint("rebalance", "year_added")
-    publish(laid_out, silver_dir(lake), partition_by=["year_added"])
+    publish(laid_out, silver_dir(lake), partition_by=["year_added"], version=f"{new_version_name()}-{as_of:%Y%m%d}")
     return read_silver(spark, lake)
 
 
+def silver_at(spark: SparkSession, feed_path: str, lake: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Silver for one date: the stored table when it was built at ``as_of``, else a new one in its place."""
+    if silver_date(spark, lake) == as_of:
+        return read_silver(spark, lake)
+    if current_version(spark, bronze_dir(lake)) is None:
+        bronze_ingest(spark, feed_path, lake)
+    return silver_build(spark, lake, as_of)
+
+
 # ---------------------------------------------------------------- gold and reports
 
 def _write_csv_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
@@ -184,6 +205,14 @@ def full_refresh(spark: SparkSession, feed_path: str, lake: str, as_of: date = D
     return {"bronze": bronze, "silver": silver, **{f"gold_{k}": v for k, v in gold.items()}}
 
 
+def refresh_from_files(spark: SparkSession, folder: str, lake: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Replace bronze, silver and gold by what the catalog's CSV release files hold; returns silver."""
+    bronze_load(spark, read_release_files(spark, folder, join_path(lake, "delivered")), lake)
+    silver = silver_build(spark, lake, as_of)
+    gold_build(spark, lake)
+    return silver
+
+
 def load_silver(spark: SparkSession, feed_path: str, lake: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Silver as stored; when absent, run the full refresh at ``as_of`` first."""
     silver = read_silver(spark, lake)

@@ -72,28 +72,6 @@ def read_feed(spark: SparkSession, path: str, where: Column | None = None) -> Da
     return to_bronze(raw)
 
 
-def read_catalog_csv(spark: SparkSession, path: str, release_id: int | None = None) -> DataFrame:
-    """Read one headed, quoted catalog CSV release as bronze rows.
-
-    Quotes are doubled inside fields and fields may span lines, so the file is read with
-    ``escape='"'`` and ``multiLine``; every column stays text. A file has no delivery
-    position, so ``line_no`` is stamped in file order before any shuffle.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    require_catalog_headers(raw)
-    raw = raw.withColumn("line_no", F.monotonically_increasing_id()).withColumn(
-        "release_id", F.lit(release_id).cast("bigint")
-    )
-    return to_bronze(raw)
-
-
 def read_releases(spark: SparkSession, path: str) -> DataFrame:
     """Catalog releases: id, version text and publication time."""
     return spark.read.parquet(path).select(

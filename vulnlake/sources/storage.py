@@ -18,7 +18,6 @@ import re
 import tempfile
 import time
 import uuid
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -43,14 +42,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def lake_root(spark: SparkSession, source_dir: str, as_of: date) -> str:
-    """The layer folder for one source dataset and as-of date, so layers never mix either.
+def lake_root(spark: SparkSession, source_dir: str) -> str:
+    """The layer folder of one source dataset, so layers of different sources never mix.
 
     The source counts by its full location in its file system, wherever the job runs.
     """
     fs, path = _hadoop_fs(spark, source_dir)
     tag = hashlib.sha1(fs.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
-    return _join(shared_root(spark), "vulnlake", f"lake-{tag}-{as_of:%Y%m%d}")
+    return _join(shared_root(spark), "vulnlake", f"lake-{tag}")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -29,6 +29,14 @@ def land(rows: DataFrame, landing: str) -> None:
     rows.select(*BRONZE_COLUMNS).write.mode("append").parquet(landing)
 
 
+def landed_releases(spark: SparkSession, landing: str) -> set[int]:
+    """Ids of the releases with rows in the landing folder (at most one per row of the releases table)."""
+    if not list_children(spark, landing):
+        return set()
+    landed = spark.read.schema(BRONZE_SCHEMA).parquet(landing)
+    return {row["release_id"] for row in landed.select("release_id").distinct().collect()}
+
+
 def release_order(spark: SparkSession, releases: DataFrame) -> list[int]:
     """Release ids in publication order (the releases table holds one row per release)."""
     return [r["release_id"] for r in releases.orderBy("published_at", "release_id").select("release_id").collect()]
@@ -50,9 +58,17 @@ def replay(
     writers: Sequence[Callable[[], DataStreamWriter]],
     releases_per_landing: int = 64,
 ) -> int:
-    """Land the feed in publication order, ``releases_per_landing`` releases at a time, running
-    the queries after each landing; returns the number of landings."""
-    order = release_order(spark, releases)
+    """Land the releases that haven't landed yet, in publication order and ``releases_per_landing`` at a
+    time, running the queries after each landing; returns the number of landings.
+
+    After a stop, the queries first finish what had landed before it.
+    """
+    landed = landed_releases(spark, landing)
+    with_rows = releases.join(bronze.select("release_id").distinct(), "release_id", "left_semi")
+    order = [release for release in release_order(spark, with_rows) if release not in landed]
+    if landed:
+        for make_writer in writers:
+            run_available(make_writer())
     landings = 0
     for start in range(0, len(order), releases_per_landing):
         ids = order[start:start + releases_per_landing]

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vulnlake import DEFAULT_AS_OF
 from vulnlake.functions import entry_key
-from vulnlake.operators.features import DATE_FORMAT, KNOWN
+from vulnlake.operators.explore import with_search_ids
+from vulnlake.operators.features import DATE_FORMAT, KNOWN, standardize_columns
 from vulnlake.operators.silver import catalog_rows, to_silver_order
 from vulnlake.operators.vendor import vendor_age_stats, vendor_features_from_stats
 from vulnlake.sources.catalog import release_day
@@ -131,6 +132,42 @@ def ransomware_alerts_result(spark: SparkSession, sink: EpochSink) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- saved-search alerts
+
+SEARCH_ALERT_SCHEMA = "search_id bigint, cve_id string, release_id bigint, line_no bigint"
+
+
+def search_firsts(stream: DataFrame, searches: DataFrame) -> DataFrame:
+    """Streaming per search and entry key: the first delivered line that matches, and the newest batch with one.
+
+    State is one small row per pair; as in ``entry_firsts``, positions carry their micro-batch's time.
+    """
+    hits = with_search_ids(standardize_columns(stream), searches).select(
+        "search_id", entry_key(F.col("cve_id")).alias("cve_id"), "release_id", "line_no", F.current_timestamp().alias("batch"))
+    return hits.groupBy("search_id", "cve_id").agg(
+        F.min(F.struct("release_id", "line_no", "batch")).alias("first"), F.max("batch").alias("last_batch"))
+
+
+def search_alerts_writer(spark: SparkSession, landing: str, searches: DataFrame, checkpoint: str,
+                         sink: EpochSink) -> DataStreamWriter:
+    def per_batch(df: DataFrame, epoch: int) -> None:
+        fresh = df.where(F.col("first.batch") == F.col("last_batch"))
+        sink.write(fresh.select("search_id", "cve_id", "first.release_id", "first.line_no"), epoch)
+
+    return (
+        search_firsts(read_landed(spark, landing), searches)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(per_batch)
+    )
+
+
+def search_alerts_result(spark: SparkSession, searches: DataFrame, sink: EpochSink) -> DataFrame:
+    """Every alert with the owner of its search."""
+    return sink.read_all(spark, SEARCH_ALERT_SCHEMA).join(searches.select("search_id", "owner"), "search_id").select(
+        "search_id", "cve_id", "owner", "release_id", "line_no")
+
+
 # ---------------------------------------------------------------- running totals
 
 def release_counts_writer(spark: SparkSession, landing: str, checkpoint: str, sink: EpochSink) -> DataStreamWriter:
@@ -198,9 +235,11 @@ def silver_append_writer(spark: SparkSession, landing: str, checkpoint: str, row
     """Per micro-batch: append the rows' row-level features, and their (vendor, age) statistics."""
     def per_batch(df: DataFrame, epoch: int) -> None:
         enriched = catalog_rows(df, as_of).persist()
-        rows_sink.write(enriched.select(*ROW_FEATURE_COLUMNS), epoch)
-        stats_sink.write(vendor_age_stats(enriched), epoch)
-        enriched.unpersist()
+        try:
+            rows_sink.write(enriched.select(*ROW_FEATURE_COLUMNS), epoch)
+            stats_sink.write(vendor_age_stats(enriched), epoch)
+        finally:
+            enriched.unpersist()
 
     return read_landed(spark, landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
 
