@@ -1,9 +1,12 @@
 """Expected values worked out by hand for sizes, dates and places that plain data seldom reaches."""
 
 import math
+import random
+import statistics
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from vulnlake.functions.numeric import percent_of, stddev_from_sums
@@ -39,12 +42,18 @@ def test_only_dates_of_ten_characters_count(spark):
     assert {r.i: r.d for r in rows if r.d} == {0: date(2024, 2, 29)}
 
 
-def test_equal_flags_have_equal_correlations(spark):
-    rows = [(float(i % 7), i, 3 * i % 11, i % 3, 1, int(i % 4 == 0), int(i % 4 == 0)) for i in range(97)]
+@pytest.mark.parametrize("seed", range(4))
+def test_equal_flags_have_equal_correlations(spark, seed):
+    draw = random.Random(seed)
+    flags = [int(draw.random() < 0.3) for _ in range(997)]
+    rows = [(draw.randint(0, 100) / 10, draw.choice([None, 7, 14, 21]), draw.randint(0, 3000), i % 3, 1, flag, flag) for i, flag in enumerate(flags)]
     names = ["cvss_score", "days_to_due", "vulnerability_age_days", "cwe_count", "constant", "is_critical", "is_ransomware"]
-    found = {r.metric: r for r in correlation_matrix(spark.createDataFrame(rows, names), names).collect()}
+    table = spark.createDataFrame(rows, names).repartition(5 + seed)
+    found = {r.metric: r for r in correlation_matrix(table, names).collect()}
     assert found["is_critical"][1:] == found["is_ransomware"][1:]
     assert found["is_critical"].is_ransomware == 1.0 and found["constant"].constant is None
+    pairs = [(row[0], row[1]) for row in rows if row[1] is not None]
+    assert math.isclose(found["cvss_score"].days_to_due, statistics.correlation(*zip(*pairs, strict=True)), rel_tol=1e-9)
 
 
 def test_a_long_chain_is_one_component(spark):

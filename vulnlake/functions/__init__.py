@@ -1,6 +1,6 @@
 """Column-level building blocks whose Spark defaults would silently give the wrong answer."""
 
-from vulnlake.functions.numeric import exact_stddev_samp, percent_of, round_half_even, safe_pearson
+from vulnlake.functions.numeric import exact_pearson, exact_stddev_samp, percent_of, round_half_even
 from vulnlake.functions.binning import right_closed_bins
 from vulnlake.functions.text import (
     MISSING_MARKERS,
@@ -14,13 +14,13 @@ __all__ = [
     "MISSING_MARKERS",
     "compiled_pattern",
     "entry_key",
+    "exact_pearson",
     "exact_stddev_samp",
     "null_if_missing",
     "quote_literal",
     "percent_of",
     "right_closed_bins",
     "round_half_even",
-    "safe_pearson",
     "search_regex",
     "search_regex_text",
     "strip_edges",

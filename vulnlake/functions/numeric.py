@@ -23,17 +23,20 @@ def percent_of(part: Column, total: Column, places: int | None = 1) -> Column:
     return value if places is None else round_half_even(value, places)
 
 
-def safe_pearson(a: Column, b: Column) -> Column:
-    """Pearson correlation over rows where both sides are non-null; null for a constant side.
+def exact_pearson(a: Column, b: Column, weight: Column, scale: int = 1) -> Column:
+    """Pearson correlation of weighted pairs without a null; null for a constant side.
 
-    ``F.corr`` raises on zero variance under ANSI mode; the regression co-moments skip rows
-    with a null on either side and ``try_divide`` turns a zero denominator into null.
+    For values with at most ``scale`` decimals. The sums are exact decimals, so the result doesn't depend on
+    how rows are partitioned, and equal columns correlate alike with every other and by 1 with each other.
     """
-    a = a.cast("double")
-    b = b.cast("double")
-    found = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
-    # Rounding may carry equal columns just past one.
-    return F.when(found.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))
+    a, b = (value.cast(f"decimal(12,{scale})") for value in (a, b))
+    weight = F.when(a.isNotNull() & b.isNotNull(), weight).cast("decimal(20,0)")
+
+    def comoment(x: Column, y: Column) -> Column:
+        exact = F.sum(weight) * F.sum((x * y) * weight) - F.sum(x * weight) * F.sum(y * weight)
+        return exact.cast("double")
+
+    return F.try_divide(comoment(a, b), F.sqrt(comoment(a, a) * comoment(b, b)))
 
 
 def exact_stddev_samp(col: Column | str, scale: int = 1) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions import exact_stddev_samp, percent_of, round_half_even, safe_pearson
+from vulnlake.functions import exact_pearson, exact_stddev_samp, percent_of, round_half_even
 from vulnlake.operators.features import RISK_ORDER, explode_cwes
 
 CORRELATION_METRICS = (
@@ -122,19 +122,15 @@ def ransomware_analysis(silver: DataFrame, first_products: int = 3) -> DataFrame
 def correlation_matrix(silver: DataFrame, metrics: Sequence[str] = CORRELATION_METRICS) -> DataFrame:
     """Pairwise-complete Pearson correlations; null where either side is constant.
 
-    One aggregate computes the co-moments of every pair in a single pass; the one-row result
-    is then reshaped into one row per metric.
+    Rows are first counted by their values, which repeat a lot; the sums of every pair are taken over
+    these counts in a single pass. The one-row result is then reshaped into one row per metric.
     """
+    counted = silver.groupBy(*metrics).agg(F.count(F.lit(1)).alias("rows"))
     values = {m: F.col(m).cast("double") for m in metrics}
-    aggs = []
-    for i, a in enumerate(metrics):
-        for b in metrics[i:]:
-            if a == b:
-                corr = F.when(F.var_samp(values[a]) > 0, F.lit(1.0))
-            else:
-                corr = safe_pearson(values[a], values[b])
-            aggs.append(corr.alias(f"{a}__{b}"))
-    wide = silver.agg(*aggs)
+    wide = counted.agg(*[
+        exact_pearson(values[a], values[b], F.col("rows")).alias(f"{a}__{b}")
+        for i, a in enumerate(metrics) for b in metrics[i:]
+    ])
 
     def cell(a: str, b: str) -> F.Column:
         i, j = metrics.index(a), metrics.index(b)
