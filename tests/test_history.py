@@ -59,7 +59,8 @@ def test_open_versions_are_the_current_catalog(spark, data_root):
     assert latest.exceptAll(current).count() == 0
 
 
-def test_risk_mix_at_every_release(spark):
+def catalog_over_time(spark):
+    """Made-up releases and lines, and for each release's (id, day) the entries held after it, by plain replay."""
     draw = random.Random(7)
     days = [date(2024, 1, 2) + timedelta(weeks=i) for i in range(30)] + [date(2024, 7, 25), date(2024, 7, 25)]
     ids = [int(f"{day:%Y%m%d}1") for day in days[:-1]] + [202407252]
@@ -70,21 +71,65 @@ def test_risk_mix_at_every_release(spark):
          "dateAdded": (date(2023, 9, 1) + timedelta(days=draw.randint(0, 400))).isoformat(),
          "knownRansomwareCampaignUse": draw.choice(["Known", "Unknown", "known", None])} for i in range(200)
     ]
-    expected = {}
+    held, states = {}, {}
     for release, day in zip(ids, days, strict=True):
-        held = {}
-        for line in sorted(lines, key=lambda row: (row["release_id"], row["line_no"])):
-            if line["release_id"] <= release:
-                held[line["cveID"]] = line
-        counts = dict.fromkeys(("CRITICAL", "HIGH", "MEDIUM", "LOW"), 0)
-        for line in held.values():
-            age = (day - date.fromisoformat(line["dateAdded"])).days
-            known = line["knownRansomwareCampaignUse"] == "Known"
-            counts["CRITICAL" if known else "HIGH" if age < 30 else "MEDIUM" if age < 90 else "LOW"] += 1
-        expected |= {(release, level): n for level, n in counts.items()}
-    found = history.risk_posture_history(bronze(spark, lines + lines[:20]), releases).collect()
+        for line in (line for line in lines if line["release_id"] == release):
+            held[line["cveID"]] = line
+        states[release] = {key: (line, level_on(day, line)) for key, line in held.items()}
+    return bronze(spark, lines + lines[:20]), releases, states
+
+
+def level_on(day, line):
+    age = (day - date.fromisoformat(line["dateAdded"])).days
+    if line["knownRansomwareCampaignUse"] == "Known":
+        return "CRITICAL"
+    return "HIGH" if age < 30 else "MEDIUM" if age < 90 else "LOW"
+
+
+def test_risk_mix_at_every_release(spark):
+    lines, releases, states = catalog_over_time(spark)
+    expected = {(release, level): sum(level == own for _, own in held.values())
+                for release, held in states.items() for level in ("CRITICAL", "HIGH", "MEDIUM", "LOW")}
+    found = history.risk_posture_history(lines, releases).collect()
     assert {(r["release_id"], r["risk_level"]): r["entries"] for r in found} == expected
-    assert len(found) == 4 * len(ids)
+    assert len(found) == len(expected)
+
+
+def test_changes_of_saved_views(spark):
+    lines, releases, states = catalog_over_time(spark)
+    views = {1: (None, None, "all", None), 2: ([2024], ["HIGH", "MEDIUM"], "all", None), 3: (None, ["CRITICAL"], "Known", ["Acme", "B"]),
+             4: ([], ["LOW"], "Unknown", []), 5: ([2030], None, "all", None)}
+    table = spark.createDataFrame([(i, *view) for i, view in views.items()],
+                                  "view_id bigint, years array<int>, risk_levels array<string>, ransomware string, vendor_names array<string>")
+    expected, before = set(), {i: set() for i in views}
+    for release, held in states.items():
+        for i, (years, levels, use, vendors) in views.items():
+            now = {key for key, (line, level) in held.items()
+                   if (not years or int(line["dateAdded"][:4]) in years) and (not levels or level in levels)
+                   and use in ("all", line["knownRansomwareCampaignUse"]) and (not vendors or "Acme" in vendors)}
+            expected |= {(i, release, key, "entered") for key in now - before[i]} | {(i, release, key, "left") for key in before[i] - now}
+            before[i] = now
+    found = [tuple(r) for r in history.view_change_digest(lines, releases, table).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_share_of_entries_that_turned(spark):
+    lines, releases, states = catalog_over_time(spark)
+    day = {r["release_id"]: r["published_at"].date() for r in releases.collect()}
+    listed, turned = {}, {}
+    for release, held in states.items():
+        for key, (line, _) in held.items():
+            listed.setdefault(key, release)
+    for line in sorted((r.asDict() for r in lines.collect()), key=lambda r: r["release_id"]):
+        if line["knownRansomwareCampaignUse"] == "Known":
+            turned.setdefault(line["cveID"], line["release_id"])
+    lasted = {key: (day[turned.get(key, max(day))] - day[start]).days for key, start in listed.items()}
+    stayed, expected = 1.0, []
+    for days in sorted({lasted[key] for key in turned}):
+        at_risk, now = sum(n >= days for n in lasted.values()), sum(lasted[key] == days for key in turned)
+        stayed *= 1 - now / at_risk
+        expected.append(("CWE-20", days, at_risk, now, pytest.approx(1 - stayed)))
+    assert [tuple(r) for r in history.ransomware_onset_curves(lines, releases).orderBy("days").collect()] == expected
 
 
 def test_remediation_calendar(spark):

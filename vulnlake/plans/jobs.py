@@ -399,3 +399,11 @@ def remediation_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ransomware_use_model_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = model.scored_later_rows(feed(spark, tables_dir), release_table(spark, tables_dir))
     return model.calibration(scored, new_work_dir(spark, "ranked-scores"))
+
+
+def view_change_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.view_change_digest(feed(spark, tables_dir), release_table(spark, tables_dir), facet_views(spark, tables_dir))
+
+
+def ransomware_onset_curves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.ransomware_onset_curves(feed(spark, tables_dir), release_table(spark, tables_dir))
