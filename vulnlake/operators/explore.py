@@ -1,49 +1,27 @@
 """Dashboard queries: facet filters, saved searches, default view, preview and top-k lists.
 
-Saved views and saved searches are small definition tables (a few dozen analyst-made rows).
-Their definitions are read on the driver, in bounded chunks, and compiled into literal
-column expressions, so the catalog is scanned once per chunk with every predicate and regex
-compiled once per task; no catalog row goes to the driver and nothing is cross-joined.
+Saved views and saved searches are tables like any other: views are joined on the facet values they ask
+for, searches go through the catalog's distinct texts (``vulnlake.operators.search``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions import compiled_pattern, percent_of, search_regex, search_regex_text
+from vulnlake.functions import percent_of, search_regex_text
 from vulnlake.operators.features import explode_cwes
 from vulnlake.operators.gold import top_k_by
+from vulnlake.operators.search import SEARCH_FIELDS, checked_searches, found_rows
 from vulnlake.operators.silver import DISPLAY_COLUMNS
 
-# Definitions compiled into one scan of the catalog; larger tables are processed in chunks.
-DEFINITIONS_PER_SCAN = 256
-SEARCH_FIELDS = ("cve_id", "vendor", "product", "vuln_name")
-
-
-def _definitions(defs: DataFrame, order: str) -> list[Row]:
-    """The saved definitions; each becomes a literal predicate of the scan that evaluates it."""
-    return defs.orderBy(order).collect()
-
 
 def _values(choices: Sequence) -> list:
     return sorted({x for x in choices if x is not None})
 
 
-def _chunks(rows: Sequence[Row], size: int = DEFINITIONS_PER_SCAN) -> Iterator[Sequence[Row]]:
-    for start in range(0, len(rows), size):
-        yield rows[start:start + size]
-
-
-def _union_all(frames: Iterable[DataFrame], empty: DataFrame) -> DataFrame:
-    out = None
-    for frame in frames:
-        out = frame if out is None else out.unionByName(frame)
-    return empty if out is None else out
-
-
 # ---------------------------------------------------------------- facet filters
 
 def facet_predicate(
@@ -197,16 +175,6 @@ def default_view_risk_mix(silver: DataFrame, n: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- saved searches
 
-def checked_searches(searches: DataFrame) -> DataFrame:
-    """Saved searches with their full regex and whether it compiles (literal texts always do)."""
-    regex = search_regex(F.col("pattern"), F.col("literal"))
-    return searches.select(
-        "search_id", "pattern", "literal",
-        regex.alias("regex"),
-        compiled_pattern(regex).isNull().alias("error"),
-    )
-
-
 def match_text(regex_text: str, fields: Sequence[str] = SEARCH_FIELDS) -> Column:
     """True when ``regex_text`` is found in any of ``fields``; null fields never match."""
     cond = None
@@ -216,29 +184,19 @@ def match_text(regex_text: str, fields: Sequence[str] = SEARCH_FIELDS) -> Column
     return cond
 
 
-def with_search_ids(df: DataFrame, searches: DataFrame, fields: Sequence[str] = SEARCH_FIELDS,
-                    unsearched: bool = False) -> DataFrame:
-    """One row per (valid search, matching row), with ``search_id`` added.
+def with_search_ids(df: DataFrame, searches: DataFrame) -> DataFrame:
+    """``found_rows`` for a stream: every pattern is a literal condition of one pass over the rows.
 
-    With ``unsearched``, every row comes once more without a search.
+    The searches are read on the driver when the stream is defined.
     """
-    defs = _definitions(checked_searches(searches).where(~F.col("error")), "search_id")
-
-    def ids(chunk: Sequence[Row], also_none: bool) -> Column:
-        hits = F.array(*[F.when(match_text(s["regex"], fields), F.lit(s["search_id"])) for s in chunk])
-        found = F.array_compact(hits.cast("array<bigint>"))
-        return F.concat(F.array(F.lit(None).cast("bigint")), found) if also_none else found
-
-    plain = df.withColumn("search_id", F.lit(None).cast("bigint"))
-    return _union_all(
-        (df.withColumn("search_id", F.explode(ids(chunk, unsearched and not i))) for i, chunk in enumerate(_chunks(defs))),
-        plain if unsearched else plain.where(F.lit(False)),
-    )
+    valid = checked_searches(searches).where(~F.col("error")).orderBy("search_id").collect()
+    hits = F.array(*[F.when(match_text(search["regex"]), F.lit(search["search_id"])) for search in valid]).cast("array<bigint>")
+    return df.withColumn("search_id", F.explode(F.array_compact(hits)))
 
 
 def search_catalog(silver: DataFrame, searches: DataFrame) -> DataFrame:
     """Every saved search's matching rows with the display columns; an invalid pattern gives one error row."""
-    hits = with_search_ids(silver, searches).select(
+    hits = found_rows(silver, searches).select(
         "search_id", "line_no", F.lit(False).alias("error"), *DISPLAY_COLUMNS
     )
     errors = checked_searches(searches).where(F.col("error")).select(
@@ -252,8 +210,9 @@ def search_catalog(silver: DataFrame, searches: DataFrame) -> DataFrame:
 
 def saved_search_hit_counts(silver: DataFrame, searches: DataFrame) -> DataFrame:
     """Per saved search: rows and distinct vendors matched, null for an invalid pattern."""
-    per_search = with_search_ids(silver, searches).groupBy("search_id").agg(
-        F.count(F.lit(1)).alias("matches"), F.count_distinct("vendor").alias("vendors")
+    counted = silver.groupBy(*SEARCH_FIELDS).agg(F.count(F.lit(1)).alias("rows"))
+    per_search = found_rows(counted, searches).groupBy("search_id").agg(
+        F.sum("rows").alias("matches"), F.count_distinct("vendor").alias("vendors")
     )
     checked = checked_searches(searches)
     return checked.join(per_search, "search_id", "left").select(
@@ -268,11 +227,11 @@ def saved_search_hit_counts(silver: DataFrame, searches: DataFrame) -> DataFrame
 def view_search_rows(rows: DataFrame, views: DataFrame, searches: DataFrame) -> DataFrame:
     """What every saved view exports: its rows, and those of them that each search of its owner matches.
 
-    ``search_id`` is null for the whole view. The catalog is read once per chunk of searches.
+    ``search_id`` is null for the whole view.
     """
     owned = views.join(searches.select("owner", "search_id"), "owner")
     exports = owned.unionByName(views.withColumn("search_id", F.lit(None).cast("bigint")))
-    return with_view_ids(with_search_ids(rows, searches, unsearched=True), exports, also=["search_id"])
+    return with_view_ids(found_rows(rows, searches, unsearched=True), exports, also=["search_id"])
 
 
 def search_rows(silver: DataFrame, pattern: str, literal: bool = False) -> DataFrame:
