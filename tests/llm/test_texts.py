@@ -177,3 +177,14 @@ def test_replies_find_the_nearest_message_and_deeper_quotes(spark):
     rows = linked_conversations(spark.createDataFrame([(i, "user", text) for i, text in messages], "message_id long, role string, text string"))
     assert {r.message_id: (r.conversation_id, r.parent_id) for r in rows.collect()} == {
         1: (1, None), 2: (1, 1), 11: (11, None), 12: (11, 11), 21: (21, None), 24: (21, 21), 25: (21, 21)}
+
+
+def test_short_thanks_do_not_join_conversations(spark):
+    # Invented messages; the one that message 12 answers is missing, and message 3 happens to say the same.
+    messages = [
+        (1, "How do I sort a list?"), (2, "Call its sort method.\n> How do I sort a list?"), (3, "Thanks!\n> Call its sort method."),
+        (4, "You are welcome.\n> Thanks!\n>> Call its sort method."), (11, "An unrelated question"), (12, "Any time.\n> Thanks!"),
+    ]
+    rows = linked_conversations(spark.createDataFrame([(i, "user", text) for i, text in messages], "message_id long, role string, text string"))
+    assert {r.message_id: (r.conversation_id, r.parent_id) for r in rows.collect()} == {
+        1: (1, None), 2: (1, 1), 3: (1, 2), 4: (1, 3), 11: (11, None), 12: (12, None)}

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from vulnlake.llm.steps import stored
 from vulnlake.operators.graph import connected_components
 
+#: Shorter passages, such as "Thanks!", don't tell which message wrote them.
+LEAST_CHARACTERS = 10
 _MARKS = r"^(?:[ \t]*>)+"
 #: Lines that mail programs put before a quote, such as "On Monday, Ann wrote:".
 _ATTRIBUTION = r"^(?:On|Am|Le|El) .*(?:wrote|schrieb.*|écrit|escribió) ?:$"
@@ -39,12 +41,18 @@ def _normal(text: Column) -> Column:
 
 
 def _keys(text: Column, below: Column) -> Column:
-    """Hashes by which a passage is found: with what it answers, alone, and by paragraph, longest first."""
-    paragraphs = F.filter(F.transform(F.split(text, r"\n\s*\n"), _normal), lambda p: p != "")
+    """Hashes by which a passage is found: with what it answers, alone, and by paragraph, longest first.
+
+    Each covers enough characters to tell who wrote it.
+    """
+    telling = lambda length: length >= LEAST_CHARACTERS
+    paragraphs = F.filter(F.transform(F.split(text, r"\n\s*\n"), _normal), lambda p: telling(F.length(p)))
     by_length = F.reverse(F.array_sort(F.transform(paragraphs, lambda p: F.struct(F.length(p).alias("n"), p.alias("p")))))
     named = lambda kind, *parts: F.md5(F.concat_ws("\x1f", F.lit(kind), *parts))
     return F.when(_normal(text) == "", F.array().cast("array<string>")).otherwise(F.concat(
-        F.array(named("both", _normal(text), _normal(below)), named("whole", _normal(text))),
+        F.array_compact(F.array(
+            F.when(telling(F.length(_normal(text)) + F.length(_normal(below))), named("both", _normal(text), _normal(below))),
+            F.when(telling(F.length(_normal(text))), named("whole", _normal(text))))),
         F.transform(by_length, lambda x: named("part", x["p"]))))
 
 
@@ -76,7 +84,8 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
 
     Ids rise with time, so ordering a conversation by ``message_id`` puts every reply after what it
     answers. ``text`` is what the author added. ``parent_id`` is the nearest earlier message with the
-    quoted text, of the shallowest level of quoting that is found; null if none is.
+    quoted text, of the shallowest level of quoting that is found; null if none is. Quotes of a few
+    characters count only together with what they answer.
     ``conversation_id`` is the id of the conversation's first message. A null text counts as empty.
     Messages with the same id are one node and keep their rows.
     """
