@@ -56,6 +56,15 @@ def test_personal_data(documents):
     assert hidden[7].text == PRIVATE[7] and hidden[6].text is None
 
 
+def test_personal_data_in_a_long_list_of_matches(documents):
+    # Invented addresses, more than one block and one chunk of them.
+    text = "".join(f"n{i}@b.cd \U0001f600 10.0.0.{i % 300}, " for i in range(1500))
+    row = personal_data(documents([text])).collect()[0]
+    assert row.base_sha256 == hashlib.sha256(plain_spans(text).encode()).hexdigest()
+    hidden = redacted(documents([text])).collect()[0].text
+    assert hidden == "".join(f"<EMAIL> \U0001f600 {'<IP>' if i % 300 < 256 else f'10.0.0.{i % 300}'}, " for i in range(1500))
+
+
 def test_every_notice_is_found_as_itself(documents):
     draw = random.Random(2)
     filler = lambda: " ".join(f"w{draw.randrange(500)}" for _ in range(60))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.llm.steps import stored
-from vulnlake.llm.text import bind
+from vulnlake.llm.text import bind, running
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 FURTHER_KINDS = ("ssn", "iban", "name")
@@ -71,6 +71,7 @@ _CONTEXTS = {
     "name": r"patient|contact|signed|dear|sincerely|attention",
 }
 CONTEXT_CHARS = 40
+CHUNK_CHARS = 1000
 #: Labelers of a span: format, gazetteer, context.
 LABELERS = 3
 
@@ -112,20 +113,16 @@ def _matches(text: Column, kind: str) -> Column:
     The stretches between matches give the places: a match starts after all that stands before it.
     """
     pattern = _PATTERNS[kind]
-    start = lambda parts: F.when(F.size(parts) == 0, F.lit(0)).otherwise(F.get(parts, F.size(parts) - 1)["end"])
-
-    def place(gaps: Column) -> Column:
-        return F.aggregate(
-            F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), gaps.alias("gap")),
-            F.array().cast("array<struct<start:int,end:int,found:string,before:string>>"),
-            lambda parts, part: F.when(part["found"].isNull(), parts).otherwise(F.concat(parts, F.array(F.struct(
-                (start(parts) + F.length(part["gap"])).alias("start"),
-                (start(parts) + F.length(part["gap"]) + F.length(part["found"])).alias("end"),
-                part["found"].alias("found"), F.right(part["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
-            )))))
-
+    parts = F.filter(
+        F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gap")),
+        lambda part: part["found"].isNotNull())
+    end = lambda at, part: at + F.length(part["gap"]) + F.length(part["found"])
+    placed = running(parts, F.lit(0), end, lambda at, part: F.struct(
+        (at + F.length(part["gap"])).alias("start"), end(at, part).alias("end"), part["found"].alias("found"),
+        F.right(part["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
+    ), "struct<start:int,end:int,found:string,before:string>")
     spans = F.transform(
-        F.filter(bind(F.split(text, pattern, -1), place), lambda m: _valid(kind, m["found"])),
+        F.filter(placed, lambda m: _valid(kind, m["found"])),
         lambda m: F.struct(F.lit(KINDS.index(kind)).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
                            _votes(kind, m["found"], m["before"]).alias("votes")))
     none = F.array().cast("array<struct<kind:int,start:int,end:int,votes:int>>")
@@ -210,25 +207,40 @@ def personal_data(docs: DataFrame) -> DataFrame:
         F.sha2(_named(base), 256).alias("base_sha256"), _named(F.filter("found", model.accepts)).alias("spans"))
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """The text with its spans replaced by their kinds.
+
+    Parts are cut from short chunks, as finding a place in a long text means counting up to it.
+    """
+    tags = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
+    shown = F.filter(running(
+        F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"]))), F.lit(0),
+        lambda at, s: F.greatest(at, s["end"]),
+        lambda at, s: F.struct(at.alias("after"), s["start"].alias("start"), s["kind"].alias("kind")),
+        "struct<after:int,start:int,kind:int>"), lambda s: s["start"] >= s["after"])
+
+    def joined(chunks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK_CHARS).cast("int")
+            near = F.slice(chunks, first + 1, F.floor(end / CHUNK_CHARS).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start % CHUNK_CHARS + 1, end - start)
+
+        kept = F.transform(shown, lambda s: F.concat(part(s["after"], s["start"]), F.element_at(tags, s["kind"] + 1)))
+        return F.concat(F.array_join(kept, ""), part(F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text)))
+
+    cut = bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), F.lit(0)), joined)
+    return F.when(F.size(spans) > 0, cut).otherwise(text)
+
+
 def redacted(docs: DataFrame) -> DataFrame:
     """The same rows with every span replaced by its kind, as in ``<EMAIL>``; ``n_chars`` follows.
 
-    Where spans overlap, the first one's name stands for the stretch that it begins.
+    Where spans overlap, the first one's name stands for the stretch that they cover. Null and empty texts
+    stay as they are.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = stored(docs.select("doc_id", candidates(text).alias("found")).where(F.size("found") > 0), "personal-data")
+    found = stored(docs.select(
+        F.struct(*docs.columns).alias("doc"), candidates(F.coalesce("text", F.lit(""))).alias("found")), "personal-data")
     model = learn(found)
-    tags = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
-    spans = F.array_sort(F.transform(F.filter(candidates(F.col("text")), model.accepts),
-                                     lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    whole = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cut = F.aggregate(
-        spans, whole,
-        lambda done, s: F.when(s["start"] < done["at"], F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out"))).otherwise(F.struct(
-                s["end"].alias("at"),
-                F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]),
-                         F.element_at(tags, s["kind"] + 1)).alias("out"))),
-        lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    changed = docs.withColumn("text", cut)
-    return changed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else changed
+    changed = found.select("doc", bind(F.filter("found", model.accepts), lambda spans: _without(F.col("doc.text"), spans)).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return changed.select(*(new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
