@@ -18,7 +18,8 @@ from vulnlake.llm.text import word_count
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; set the language where it is missing."""
     found = language.identify(docs, language.learn(docs, F.lit(True)))
-    return found.where("accepted").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lang = F.coalesce("doc.lang", "lang_pred").alias("lang")
+    return found.where("accepted").select(*(lang if name == "lang" else F.col("doc")[name].alias(name) for name in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents, some more than once, so that sources have their target share of words."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    return mixing.drawn(mixing.mix(sized)).select(*docs.columns)
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("doc"))
+    return mixing.drawn(mixing.mix(sized)).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

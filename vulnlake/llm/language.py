@@ -4,8 +4,12 @@ A text is the average of the embeddings of its hashed character n-grams; a linea
 gives the language. Embeddings and softmax are trained together by stochastic gradient descent in
 numpy, on a bounded sample of labelled documents. As both steps are linear, prediction multiplies
 n-gram counts with one small matrix. A temperature, fitted on sampled documents that training didn't
-see, turns the softmax into calibrated probabilities; a document whose probability stays below a
-threshold is rejected.
+see, turns the softmax into calibrated probabilities.
+
+The softmax has one more class, for text in none of the languages. It is learned from two kinds of
+junk made from the sample: words of random letters, and random n-grams, which stand for scripts that the
+sample lacks. A document is rejected when its language's probability, that class included, stays below
+a threshold that nearly all right predictions reach.
 """
 
 from __future__ import annotations
@@ -22,10 +26,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 BUCKETS = 1 << 14
 #: Labelled documents per language that training may use.
 SAMPLE_PER_LANGUAGE = 500
-#: A document is rejected below the confidence that all but this share of right predictions reach,
-#: and never at or above ``MAX_REJECTION``.
-LOST = 0.001
-MAX_REJECTION = 0.4
+#: A document is rejected below the confidence that all but this share of right predictions reach.
+LOST = 0.002
 UNDETERMINED = "und"
 _FACTORS = np.array([2654435761, 2246822519, 3266489917, 668265263], np.uint32)
 
@@ -55,13 +57,30 @@ def _dense(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return out
 
 
+def junk(texts: list[str], number: int, draw: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Features of texts in no language: random letters of ``texts`` in turn with random n-grams."""
+    letters = sorted({c for text in texts for c in text.lower() if c.isalpha()}) or ["a"]
+    made = []
+    for i in range(number):
+        size = int(draw.integers(2, 60))
+        if i % 2:
+            made.append(features(" ".join("".join(draw.choice(letters, int(n))) for n in draw.integers(2, 11, size))))
+        else:
+            counts = draw.geometric(0.3, size * 6)
+            buckets = np.unique(draw.integers(0, BUCKETS, len(counts)))
+            made.append((buckets, (counts[:len(buckets)] / counts[:len(buckets)].sum()).astype(np.float32)))
+    return made
+
+
 @dataclass
 class LanguageModel:
+    """Weights of n-grams for each language, and in a last column for text in none of them."""
+
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    min_confidence: float = MAX_REJECTION
+    min_confidence: float = 0.5
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         scaled = logits / self.temperature
@@ -75,7 +94,7 @@ class LanguageModel:
         if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         found = self.probabilities(self.logits(*features(text)))
-        best = int(found.argmax())
+        best = int(found[:-1].argmax())
         return self.languages[best], float(found[best])
 
 
@@ -86,8 +105,9 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
     Every text counts twice: whole, and as a run of a few words, so that short texts are learned too.
     """
     names = sorted(set(languages))
+    classes = len(names) + 1
     if not names:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
+        return LanguageModel([], np.zeros((BUCKETS, classes), np.float32), np.zeros(classes, np.float32))
     draw = np.random.default_rng(seed)
     examples, labels = [], []
     for text, language in zip(texts, languages, strict=True):
@@ -95,12 +115,14 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
         at = int(draw.integers(max(1, len(tokens) - 3)))
         examples += [features(text), features(" ".join(tokens[at:at + int(draw.integers(2, 9))]))]
         labels += [names.index(language)] * 2
-    y = np.array(labels)
-    kept = np.repeat(draw.random(len(texts)) < 0.8, 2)
+    made = junk(texts, len(texts) + len(texts) % 2, draw)
+    examples += made
+    y = np.array(labels + [len(names)] * len(made))
+    kept = np.concatenate((np.repeat(draw.random(len(texts)) < 0.8, 2), np.repeat(draw.random(len(made) // 2) < 0.8, 2)))
     if not 0 < kept.sum() < len(kept):
         kept[:] = True
     vectors = draw.normal(0, 0.1, (BUCKETS, dimension)).astype(np.float32)
-    softmax, bias = np.zeros((dimension, len(names)), np.float32), np.zeros(len(names), np.float32)
+    softmax, bias = np.zeros((dimension, classes), np.float32), np.zeros(classes, np.float32)
     scale = np.float32(16)  # shares of n-grams are small; this keeps steps of a useful size
     learned = np.flatnonzero(kept)
     for epoch in range(epochs):
@@ -128,9 +150,9 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
     truth = (np.arange(len(aside)), y[aside])
     best = min(np.geomspace(0.25, 8, 21).tolist(), key=lambda t: -np.log(predicted(t)[truth] + 1e-9).mean())
     found = predicted(best)
-    right = found.argmax(axis=1) == y[aside]
+    right = found[:, :-1].argmax(axis=1) == y[aside]
     if right.any():
-        fitted.min_confidence = min(MAX_REJECTION, float(np.quantile(found[truth][right], LOST)))
+        fitted.min_confidence = float(np.quantile(found[truth][right], LOST))
     return fitted
 
 
@@ -148,23 +170,25 @@ def learn(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUA
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``accepted`` to each row, from its whole text alone.
+    """``(doc, lang_pred, score, accepted)`` of each row ``doc``, from its whole text alone.
 
-    Texts that are null or have no letter get ``und`` with score zero and are not accepted.
+    The row is one struct, so its columns may have any names. Texts that are null or have no letter get
+    ``und`` with score zero and are not accepted. Executors get the model as plain arrays.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = docs.columns + ["lang_pred", "score"]
-    at = docs.columns.index("text")
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.bias, model.temperature))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LanguageModel(*shared.value)
         for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch.column(at)]
+            found = [known.predict(text.as_py()) for text in batch.column(0).field("text")]
             yield pa.record_batch(
-                [*batch.columns, pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64())], names)
+                [batch.column(0), pa.array([x[0] for x in found], pa.string()),
+                 pa.array([x[1] for x in found], pa.float64())], ["doc", "lang_pred", "score"])
 
-    schema = StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.mapInArrow(run, schema).withColumn("accepted", F.col("score") >= model.min_confidence)
+    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    accepted = (F.col("score") >= model.min_confidence) & (F.col("lang_pred") != UNDETERMINED)
+    return rows.mapInArrow(run, schema).withColumn("accepted", accepted)
 
 
 def held_out() -> Column:
@@ -176,4 +200,5 @@ def language_of_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, held_out, lang_pred, score, accepted)`` of every document, learned from the others."""
     model = learn(docs, ~held_out())
     found = identify(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+    return found.select("doc.doc_id", "lang_pred", "score", "accepted").select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")

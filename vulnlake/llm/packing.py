@@ -108,7 +108,7 @@ def packed_texts(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFra
     """
     longest = max(lengths)
     repeats = Window.partitionBy("_key").orderBy("all_words", "_text_hash")
-    measured = docs.withColumns({"all_words": word_count(F.col("text")), "_text_hash": F.xxhash64("text")}).withColumn(
+    measured = docs.select("doc_id", "lang", "source", "text").withColumns({"all_words": word_count(F.col("text")), "_text_hash": F.xxhash64("text")}).withColumn(
         "_key", F.coalesce("doc_id", "_text_hash"))
     places = (
         _packed(measured.select("_key", "all_words", "_text_hash")
