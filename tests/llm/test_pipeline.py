@@ -24,8 +24,9 @@ def test_unknown_text_is_rejected_and_known_text_is_kept():
     names = [list(SOUNDS)[i % 2] for i in range(400)]
     texts = [prose(name, draw, draw.randrange(3, 60)) for name in names]
     model = language.train(texts[:300], names[:300])
-    accepted = lambda text: model.predict(text)[1] >= model.min_confidence
+    accepted = lambda text: model.predict(text)[2]
     assert sum(map(accepted, texts[300:])) >= 99
+    assert accepted(prose("aa", draw, 40) + " " + prose("bb", draw, 40))
 
     def letters(first, last):
         return " ".join("".join(chr(draw.randrange(first, last)) for _ in range(draw.randrange(2, 9))) for _ in range(12))

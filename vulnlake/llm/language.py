@@ -8,8 +8,8 @@ see, turns the softmax into calibrated probabilities.
 
 The softmax has one more class, for text in none of the languages. It is learned from two kinds of
 junk made from the sample: words of random letters, and random n-grams, which stand for scripts that the
-sample lacks. A document is rejected when its language's probability, that class included, stays below
-a threshold that nearly all right predictions reach.
+sample lacks. A document is rejected when the languages' probabilities together stay below a threshold
+that nearly all right predictions reach and junk doesn't; so text in two of the languages is kept.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 BUCKETS = 1 << 14
 #: Labelled documents per language that training may use.
 SAMPLE_PER_LANGUAGE = 500
-#: A document is rejected below the confidence that all but this share of right predictions reach.
+#: A document is rejected below the probability of any language that all but this share of right predictions reach.
 LOST = 0.002
 UNDETERMINED = "und"
 _FACTORS = np.array([2654435761, 2246822519, 3266489917, 668265263], np.uint32)
@@ -80,7 +80,7 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    min_confidence: float = 0.5
+    min_known: float = 0.5
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         scaled = logits / self.temperature
@@ -90,12 +90,13 @@ class LanguageModel:
     def logits(self, buckets: np.ndarray, shares: np.ndarray) -> np.ndarray:
         return shares @ self.weights[buckets] + self.bias
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its probability, and whether the text is accepted."""
         if not self.languages or not text or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, False
         found = self.probabilities(self.logits(*features(text)))
         best = int(found[:-1].argmax())
-        return self.languages[best], float(found[best])
+        return self.languages[best], float(found[best]), bool(found[:-1].sum() >= self.min_known)
 
 
 def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: int = 12, rate: float = 0.5,
@@ -117,8 +118,13 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
         labels += [names.index(language)] * 2
     made = junk(texts, len(texts) + len(texts) % 2, draw)
     examples += made
-    y = np.array(labels + [len(names)] * len(made))
-    kept = np.concatenate((np.repeat(draw.random(len(texts)) < 0.8, 2), np.repeat(draw.random(len(made) // 2) < 0.8, 2)))
+    # Texts in two languages belong half to each; all others have the same label twice.
+    first, second = draw.integers(0, len(texts), (2, len(texts) // 2))
+    examples += [features(f"{texts[i]} {texts[j]}") for i, j in zip(first, second, strict=True)]
+    y = np.array(labels + [len(names)] * len(made) + [labels[2 * i] for i in first])
+    also = np.array(labels + [len(names)] * len(made) + [labels[2 * i] for i in second])
+    kept = np.concatenate((np.repeat(draw.random(len(texts)) < 0.8, 2), np.repeat(draw.random(len(made) // 2) < 0.8, 2),
+                           np.ones(len(first), bool)))
     if not 0 < kept.sum() < len(kept):
         kept[:] = True
     vectors = draw.normal(0, 0.1, (BUCKETS, dimension)).astype(np.float32)
@@ -132,7 +138,8 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
             hidden = inputs @ vectors
             model = LanguageModel(names, softmax, bias)
             error = model.probabilities(hidden @ softmax + bias)
-            error[np.arange(len(batch)), y[batch]] -= 1
+            error[np.arange(len(batch)), y[batch]] -= 0.5
+            error[np.arange(len(batch)), also[batch]] -= 0.5
             error /= len(batch)
             back = error @ softmax.T
             softmax -= step * hidden.T @ error
@@ -152,7 +159,11 @@ def train(texts: list[str], languages: list[str], dimension: int = 16, epochs: i
     found = predicted(best)
     right = found[:, :-1].argmax(axis=1) == y[aside]
     if right.any():
-        fitted.min_confidence = float(np.quantile(found[truth][right], LOST))
+        known = found[:, :-1].sum(axis=1)
+        least, of_junk = np.quantile(known[right], LOST), known[y[aside] == len(names)]
+        junk_reaches = np.quantile(of_junk, 0.99) if len(of_junk) else 0.0
+        # Half-way where junk stays below the texts in known languages, so that rarer texts are kept.
+        fitted.min_known = float(min(least, (least + junk_reaches) / 2))
     return fitted
 
 
@@ -175,7 +186,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The row is one struct, so its columns may have any names. Texts that are null or have no letter get
     ``und`` with score zero and are not accepted. Executors get the model as plain arrays.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.bias, model.temperature))
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.bias, model.temperature, model.min_known))
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +195,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found = [known.predict(text.as_py()) for text in batch.column(0).field("text")]
             yield pa.record_batch(
                 [batch.column(0), pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64())], ["doc", "lang_pred", "score"])
+                 pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], pa.bool_())],
+                ["doc", "lang_pred", "score", "accepted"])
 
-    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    accepted = (F.col("score") >= model.min_confidence) & (F.col("lang_pred") != UNDETERMINED)
-    return rows.mapInArrow(run, schema).withColumn("accepted", accepted)
+    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("accepted", BooleanType())])
+    return rows.mapInArrow(run, schema)
 
 
 def held_out() -> Column:
