@@ -169,3 +169,9 @@ def test_deciles_differ_by_one_row(spark, count):
         start += size
         assert (r["rows"], r["min_p"], r["max_p"], r["known"]) == (size, part[0][0], part[-1][0], sum(x[1] for x in part))
         assert r["known_rate"] == r["known"] / size
+
+
+def test_only_keys_with_many_rows_are_cut(spark):
+    rows = spark.createDataFrame([("a", 1, i) for i in range(5)] + [("b", 1, 9), ("b", 2, 10)], "k string, release_id bigint, line_no bigint")
+    found = sequence.in_blocks(rows, ["k"], block_lines=3).orderBy("line_no").collect()
+    assert [r["block"] and tuple(r["block"]) for r in found] == [(1, 0)] * 3 + [(1, 1)] * 2 + [None] * 2

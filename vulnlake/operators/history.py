@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from vulnlake.functions import entry_key
 from vulnlake.operators.explore import with_view_ids
 from vulnlake.operators.features import RISK_ORDER, cwe_features, is_known, real_date
-from vulnlake.operators.releases import ENTRY_FIELDS, delivered_lines
-from vulnlake.operators.sequence import DEFAULT_BLOCK_LINES, numbered_with_next, with_previous
+from vulnlake.operators.releases import ENTRY_FIELDS
+from vulnlake.operators.sequence import DEFAULT_BLOCK_LINES, in_blocks, numbered_with_next, with_previous
 from vulnlake.sources.catalog import release_day
 
 #: Days from which an entry not known for ransomware use is MEDIUM, then LOW.
@@ -27,10 +27,11 @@ LOW_FROM_DAY = 90
 def catalog_history(bronze: DataFrame, releases: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """One row per version of every entry, with the time it was valid and the fields that changed.
 
-    A delivered line starts a version unless it repeats all fields of the entry's line before. The last
-    version has no end.
+    A delivered line starts a version unless it repeats all fields of the entry's line before, as a copy
+    of that line does. The last version has no end.
     """
-    lines = with_previous(delivered_lines(bronze, ENTRY_FIELDS), ["cve_id"], ENTRY_FIELDS, block_lines)
+    delivered = bronze.select("release_id", "line_no", entry_key(F.col("cveID")).alias("cve_id"), *ENTRY_FIELDS)
+    lines = with_previous(in_blocks(delivered, ["cve_id"], block_lines), ["cve_id"], ENTRY_FIELDS)
     changed = F.array_compact(F.array(*(
         F.when(~F.col(name).eqNullSafe(F.col(f"previous_{name}")), F.lit(name)) for name in ENTRY_FIELDS)))
     starts = (
@@ -38,7 +39,7 @@ def catalog_history(bronze: DataFrame, releases: DataFrame, block_lines: int = D
         .where(F.col("changed").isNull() | (F.size("changed") > 0))
         .join(releases.select("release_id", F.col("published_at").alias("valid_from")), "release_id", "left")
     )
-    return numbered_with_next(starts, ["cve_id"], "valid_from", block_lines).select(
+    return numbered_with_next(starts, ["cve_id"], "valid_from").select(
         "cve_id", F.col("number").cast("int").alias("version"), "release_id", "line_no", "valid_from",
         F.col("next").alias("valid_to"), F.array_join("changed", ",").alias("changed_fields"), *ENTRY_FIELDS)
 

@@ -1,10 +1,10 @@
 """Neighbours, numbers and ranks of ordered rows, without sending a whole key or table to one task.
 
 A window partitioned by the key alone puts every row of a key into one task, and one key may
-hold a large share of the data. Here rows are windowed per (key, block), where a block is a
-release and a range of ``block_lines`` line numbers inside it, so each window partition is
-bounded. The first row of each block takes the last row of the key's preceding block, found
-from a per-(key, block) summary that holds one row per block rather than one per input row.
+hold a large share of the data. So keys with very many rows are cut into blocks, a block being a
+release and a range of line numbers inside it, and each window partition is bounded. What crosses
+the edge of a block comes from a summary with one row per block of these few keys. All other keys,
+nearly always all there are, stay whole, and their rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_LINES = 1 << 20
 
 
+def in_blocks(
+    df: DataFrame,
+    keys: Sequence[str],
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    release_col: str = "release_id",
+    line_col: str = "line_no",
+) -> DataFrame:
+    """Add ``block``: null for a key with at most ``block_lines`` rows, else a release and range of lines."""
+    # At most one row per ``block_lines`` rows of the table.
+    long = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > block_lines)
+    block = F.struct(F.col(release_col), F.floor(F.col(line_col) / F.lit(block_lines)).alias("lines"))
+    return df.join(F.broadcast(long), list(keys), "left").withColumn(
+        "block", F.when(F.col("_rows").isNotNull(), block)).drop("_rows")
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -27,59 +42,46 @@ def with_previous(
 ) -> DataFrame:
     """Add ``has_previous`` and ``previous_<c>`` for each ``c`` in ``carry``.
 
-    Order is (``release_col``, ``line_col``); rows must be unique on keys plus that order.
+    Order is (``release_col``, ``line_col``); rows that are equal in it should be copies. Rows that already
+    have a ``block`` keep it, others are cut into blocks here.
     """
-    keys = list(keys)
-    order = [release_col, line_col]
-    payload = F.struct(*[F.col(c) for c in carry])
-    d = df.withColumn("_blk_line", F.floor(F.col(line_col) / F.lit(block_lines)))
-    block = keys + [release_col, "_blk_line"]
-    in_block = Window.partitionBy(*block).orderBy(*order)
-    d = d.withColumns(
-        {
-            "_prev_in_block": F.lag(payload).over(in_block),
-            "_first_in_block": F.row_number().over(in_block) == 1,
-            "_last_in_block": F.lead(F.lit(1)).over(in_block).isNull(),
-        }
-    )
-    # The last row of each block, flagged by the same window, so no aggregate is needed.
-    last_of_block = d.where(F.col("_last_in_block")).select(*block, payload.alias("_last"))
-    by_block = Window.partitionBy(*keys).orderBy(release_col, "_blk_line")
-    carried = last_of_block.select(*block, F.lag("_last").over(by_block).alias("_prev_block_last"))
-    joined = d.join(carried, block, "left")
-    prev = F.when(F.col("_first_in_block"), F.col("_prev_block_last")).otherwise(F.col("_prev_in_block"))
-    out = joined.withColumn("_prev", prev).withColumn("has_previous", F.col("_prev").isNotNull())
-    for c in carry:
-        out = out.withColumn(f"previous_{c}", F.col("_prev")[c])
-    return out.drop("_blk_line", "_prev_in_block", "_first_in_block", "_last_in_block", "_prev_block_last", "_prev")
+    if "block" not in df.columns:
+        return with_previous(in_blocks(df, keys, block_lines, release_col, line_col), keys, carry, block_lines,
+                             release_col, line_col).drop("block")
+    payload, order = F.struct(*carry), F.struct(release_col, line_col)
+    in_block = Window.partitionBy(*keys, "block").orderBy(release_col, line_col)
+    lasts = df.where(F.col("block").isNotNull()).groupBy(*keys, "block").agg(F.max_by(payload, order).alias("_last"))
+    carried = lasts.select(*keys, "block", F.lag("_last").over(Window.partitionBy(*keys).orderBy("block")).alias("_block_before"))
+    out = df.withColumn("_before", F.lag(payload).over(in_block)).join(carried, [*keys, "block"], "left")
+    before = F.coalesce("_before", "_block_before")
+    return out.withColumns(
+        {"has_previous": before.isNotNull(), **{f"previous_{c}": before[c] for c in carry}}).drop("_before", "_block_before")
 
 
 def numbered_with_next(
     df: DataFrame,
     keys: Sequence[str],
     following: str,
-    block_lines: int = DEFAULT_BLOCK_LINES,
     release_col: str = "release_id",
     line_col: str = "line_no",
 ) -> DataFrame:
     """Add ``number``, the row's place within its key from one, and ``next``, ``following`` of the key's next row.
 
-    Rows are counted per block; a block starts at the running total of the key's earlier blocks.
+    Rows have a ``block`` and are counted in it; a block starts at the running total of the key's earlier ones.
     """
-    keys, order = list(keys), [release_col, line_col]
-    d = df.withColumn("_blk_line", F.floor(F.col(line_col) / F.lit(block_lines)))
-    block = [*keys, release_col, "_blk_line"]
-    in_block = Window.partitionBy(*block).orderBy(*order)
-    by_block = Window.partitionBy(*keys).orderBy(release_col, "_blk_line")
-    blocks = d.groupBy(*block).agg(F.count(F.lit(1)).alias("_rows"), F.min_by(F.struct(following), line_col).alias("_first"))
+    in_block = Window.partitionBy(*keys, "block").orderBy(release_col, line_col)
+    by_block = Window.partitionBy(*keys).orderBy("block")
+    blocks = df.where(F.col("block").isNotNull()).groupBy(*keys, "block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min_by(F.struct(following), F.struct(release_col, line_col)).alias("_first"))
     starts = blocks.select(
-        *block, F.coalesce(F.sum("_rows").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        *keys, "block", F.sum("_rows").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
         F.lead("_first").over(by_block).alias("_next_block"))
     return (
-        d.withColumns({"_place": F.row_number().over(in_block), "_next": F.lead(F.struct(following)).over(in_block)})
-        .join(starts, block)
-        .withColumns({"number": F.col("_before") + F.col("_place"), "next": F.coalesce("_next", "_next_block")[following]})
-        .drop("_blk_line", "_before", "_place", "_next", "_next_block")
+        df.withColumns({"_place": F.row_number().over(in_block), "_next": F.lead(F.struct(following)).over(in_block)})
+        .join(starts, [*keys, "block"], "left")
+        .withColumns({"number": F.coalesce("_earlier", F.lit(0)) + F.col("_place"),
+                      "next": F.coalesce("_next", "_next_block")[following]})
+        .drop("_earlier", "_place", "_next", "_next_block")
     )
 
 
