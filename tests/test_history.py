@@ -171,6 +171,14 @@ def test_deciles_differ_by_one_row(spark, count):
         assert r["known_rate"] == r["known"] / size
 
 
+def test_views_are_compared_without_a_table_of_all_their_entries(spark):
+    lines, releases, _ = catalog_over_time(spark)
+    views = spark.createDataFrame([(1, None, None, "all", None)],
+                                  "view_id bigint, years array<int>, risk_levels array<string>, ransomware string, vendor_names array<string>")
+    plan = history.view_change_digest(lines, releases, views)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [view_id" not in plan
+
+
 def test_only_keys_with_many_rows_are_cut(spark):
     rows = spark.createDataFrame([("a", 1, i) for i in range(5)] + [("b", 1, 9), ("b", 2, 10)], "k string, release_id bigint, line_no bigint")
     found = sequence.in_blocks(rows, ["k"], block_lines=3).orderBy("line_no").collect()

@@ -124,18 +124,21 @@ def view_change_digest(bronze: DataFrame, releases: DataFrame, views: DataFrame)
     """Per saved view and release, the entries that entered or left the view since the release before.
 
     A view holds the entries whose latest version so far passes its facets, at the risk level of the
-    release's day. An entry that leaves one span and starts the next at the same release stays.
+    release's day. An entry that leaves one span and starts the next at the same release stays. The spans
+    are dealt out anew after they were matched with the views, as there are many more of them than versions.
     """
     numbered, count = _numbered_releases(releases), releases.count()
     spans = _version_spans(bronze, numbered, count, ("vendorProject", "knownRansomwareCampaignUse"))
     facets = _level_spans(spans, numbered, count).withColumns({"year_added": F.year("added")}).withColumnsRenamed(
         {"vendorProject": "vendor", "knownRansomwareCampaignUse": "ransomware_known"})
-    changes = (
-        with_view_ids(facets, views).select("view_id", "cve_id", _starts_and_ends(F.lit(1)))
-        .groupBy("view_id", "cve_id", "at").agg(F.sum("change").alias("change")).where("change <> 0")
-    )
-    return changes.join(numbered.select("release_id", "at"), "at").select(
-        "view_id", "release_id", "cve_id", F.when(F.col("change") > 0, "entered").otherwise("left").alias("change"))
+    held = Window.partitionBy("view_id", "cve_id").orderBy("at")
+    spans_held = with_view_ids(facets, views).select("view_id", "cve_id", "at", "until").repartition("view_id", "cve_id").select(
+        "view_id", "cve_id", "at", "until", F.lag("until").over(held).alias("before"), F.lead("at").over(held).alias("after"))
+    ends = F.array(
+        F.when(~F.col("at").eqNullSafe(F.col("before")), F.struct("at", F.lit("entered").alias("change"))),
+        F.when(~F.col("until").eqNullSafe(F.col("after")), F.struct(F.col("until").alias("at"), F.lit("left").alias("change"))))
+    changes = spans_held.select("view_id", "cve_id", F.inline(F.array_compact(ends)))
+    return changes.join(F.broadcast(numbered.select("release_id", "at")), "at").select("view_id", "release_id", "cve_id", "change")
 
 
 def ransomware_onset_curves(bronze: DataFrame, releases: DataFrame) -> DataFrame:
