@@ -4,14 +4,15 @@ import os
 
 from pyspark.sql import functions as F
 
+from rows import bronze
 from vulnlake.functions import entry_key
 from vulnlake.operators.explore import search_catalog
 from vulnlake.operators.silver import catalog_rows
 from vulnlake.plans import stream_jobs
 from vulnlake.plans.jobs import feed, release_table, saved_searches
-from vulnlake.sources.storage import join_path, new_work_dir
+from vulnlake.sources.storage import join_path, new_work_dir, path_exists
 from vulnlake.streaming import queries as q
-from vulnlake.streaming.feed import EpochSink, landed_releases, replay
+from vulnlake.streaming.feed import EpochSink, land, landed_releases, replay, run_available
 
 
 def test_alerts_and_new_entries_are_written_once_across_restarts(spark, data_root):
@@ -39,9 +40,9 @@ def test_alerts_and_new_entries_are_written_once_across_restarts(spark, data_roo
 
 def test_search_alerts_survive_a_stop(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    bronze, searches = feed(spark, folder), saved_searches(spark, folder)
-    hits = search_catalog(catalog_rows(bronze), searches).where("not error").select("search_id", "line_no")
-    lines = bronze.select("line_no", "release_id", entry_key(F.col("cveID")).alias("cve_id")).distinct()
+    lines_fed, searches = feed(spark, folder), saved_searches(spark, folder)
+    hits = search_catalog(catalog_rows(lines_fed), searches).where("not error").select("search_id", "line_no")
+    lines = lines_fed.select("line_no", "release_id", entry_key(F.col("cveID")).alias("cve_id")).distinct()
     first = hits.join(lines, "line_no").groupBy("search_id", "cve_id").agg(F.min(F.struct("release_id", "line_no")).alias("at"))
     expected = first.join(searches, "search_id").select("search_id", "cve_id", "owner", "at.release_id", "at.line_no")
 
@@ -49,7 +50,7 @@ def test_search_alerts_survive_a_stop(spark, data_root):
     releases = release_table(spark, folder)
     early = releases.orderBy("release_id").limit(200)
     sink = EpochSink(f"{root}/sink")
-    replay(spark, bronze, early, landing, [lambda: q.search_alerts_writer(spark, landing, searches, f"{root}/checkpoint", sink)], 120)
+    replay(spark, lines_fed, early, landing, [lambda: q.search_alerts_writer(spark, landing, searches, f"{root}/checkpoint", sink)], 120)
     before = len(sink.epochs(spark))
     assert 0 < len(landed_releases(spark, landing)) <= 200
     found = stream_jobs.stream_saved_search_alerts_job(spark, folder)
@@ -58,3 +59,15 @@ def test_search_alerts_survive_a_stop(spark, data_root):
     assert epochs > before
     assert stream_jobs.stream_saved_search_alerts_job(spark, folder).count() == expected.count()
     assert len(sink.epochs(spark)) == epochs
+
+
+def test_search_alerts_are_remembered_by_their_results(spark):
+    root = new_work_dir(spark, "test-search-state")
+    searches = spark.createDataFrame([(1, "ann", "acme", False), (2, "ann", "(", False)], "search_id bigint, owner string, pattern string, literal boolean")
+    sink = EpochSink(f"{root}/sink")
+    for lines in ([{"line_no": 2}, {"line_no": 1}], [{"line_no": 3, "cveID": "cve-2024-0001 "}, {"line_no": 4, "cveID": "CVE-2024-0002"}]):
+        land(bronze(spark, lines), f"{root}/landing")
+        run_available(q.search_alerts_writer(spark, f"{root}/landing", searches, f"{root}/checkpoint", sink))
+    found = q.search_alerts_result(spark, searches, sink).select("search_id", "cve_id", "line_no").collect()
+    assert sorted(map(tuple, found)) == [(1, "CVE-2024-0001", 1), (1, "CVE-2024-0002", 4)]
+    assert not path_exists(spark, f"{root}/checkpoint/state")

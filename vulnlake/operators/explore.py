@@ -184,16 +184,6 @@ def match_text(regex_text: str, fields: Sequence[str] = SEARCH_FIELDS) -> Column
     return cond
 
 
-def with_search_ids(df: DataFrame, searches: DataFrame) -> DataFrame:
-    """``found_rows`` for a stream: every pattern is a literal condition of one pass over the rows.
-
-    The searches are read on the driver when the stream is defined.
-    """
-    valid = checked_searches(searches).where(~F.col("error")).orderBy("search_id").collect()
-    hits = F.array(*[F.when(match_text(search["regex"]), F.lit(search["search_id"])) for search in valid]).cast("array<bigint>")
-    return df.withColumn("search_id", F.explode(F.array_compact(hits)))
-
-
 def search_catalog(silver: DataFrame, searches: DataFrame) -> DataFrame:
     """Every saved search's matching rows with the display columns; an invalid pattern gives one error row."""
     hits = found_rows(silver, searches).select(

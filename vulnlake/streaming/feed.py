@@ -92,9 +92,10 @@ class EpochSink:
     def epoch_dir(self, epoch_id: int) -> str:
         return join_path(self.root, f"epoch={epoch_id:012d}")
 
-    def write(self, df: DataFrame, epoch_id: int, partition_by: list[str] | None = None) -> None:
-        publish(df.withColumn("epoch", F.lit(epoch_id).cast("bigint")), self.epoch_dir(epoch_id),
-                partition_by=partition_by)
+    def write(self, df: DataFrame, epoch_id: int, partition_by: list[str] | None = None) -> str:
+        """Keep a micro-batch's output; returns the path of what was written."""
+        return publish(df.withColumn("epoch", F.lit(epoch_id).cast("bigint")), self.epoch_dir(epoch_id),
+                       partition_by=partition_by)
 
     def epochs(self, spark: SparkSession) -> list[str]:
         names = [n for n in list_children(spark, self.root) if n.startswith("epoch=")]
@@ -113,9 +114,11 @@ class EpochSink:
             return spark.createDataFrame([], full)
         return spark.read.schema(full).parquet(paths[-1])
 
-    def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Every epoch's output once, with an ``epoch`` column."""
+    def read_all(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+        """Every epoch's output once, with an ``epoch`` column; only epochs ``before`` one if it is given."""
         paths = self.epochs(spark) if path_exists(spark, self.root) else []
+        if before is not None:
+            paths = [path for path in paths if path < self.epoch_dir(before)]
         full = f"{schema}, epoch bigint"
         if not paths:
             return spark.createDataFrame([], full)

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vulnlake import DEFAULT_AS_OF
 from vulnlake.functions import entry_key
-from vulnlake.operators.explore import with_search_ids
 from vulnlake.operators.features import DATE_FORMAT, KNOWN, standardize_columns
+from vulnlake.operators.search import SEARCH_FIELDS, found_rows
 from vulnlake.operators.silver import catalog_rows, to_silver_order
 from vulnlake.operators.vendor import vendor_age_stats, vendor_features_from_stats
 from vulnlake.sources.catalog import release_day
@@ -137,29 +137,21 @@ def ransomware_alerts_result(spark: SparkSession, sink: EpochSink) -> DataFrame:
 SEARCH_ALERT_SCHEMA = "search_id bigint, cve_id string, release_id bigint, line_no bigint"
 
 
-def search_firsts(stream: DataFrame, searches: DataFrame) -> DataFrame:
-    """Streaming per search and entry key: the first delivered line that matches, and the newest batch with one.
-
-    State is one small row per pair; as in ``entry_firsts``, positions carry their micro-batch's time.
-    """
-    hits = with_search_ids(standardize_columns(stream), searches).select(
-        "search_id", entry_key(F.col("cve_id")).alias("cve_id"), "release_id", "line_no", F.current_timestamp().alias("batch"))
-    return hits.groupBy("search_id", "cve_id").agg(
-        F.min(F.struct("release_id", "line_no", "batch")).alias("first"), F.max("batch").alias("last_batch"))
+def search_firsts(rows: DataFrame, searches: DataFrame) -> DataFrame:
+    """Per search and entry key, the first delivered line that matches, among a micro-batch's rows."""
+    hits = found_rows(standardize_columns(rows).select("release_id", "line_no", *SEARCH_FIELDS), searches)
+    return hits.groupBy("search_id", entry_key(F.col("cve_id")).alias("cve_id")).agg(
+        F.min(F.struct("release_id", "line_no")).alias("first")).select("search_id", "cve_id", "first.*")
 
 
 def search_alerts_writer(spark: SparkSession, landing: str, searches: DataFrame, checkpoint: str,
                          sink: EpochSink) -> DataStreamWriter:
+    """Per micro-batch: the alerts that no earlier one has raised. The alerts written are all there is to remember."""
     def per_batch(df: DataFrame, epoch: int) -> None:
-        fresh = df.where(F.col("first.batch") == F.col("last_batch"))
-        sink.write(fresh.select("search_id", "cve_id", "first.release_id", "first.line_no"), epoch)
+        raised = sink.read_all(spark, SEARCH_ALERT_SCHEMA, before=epoch)
+        sink.write(search_firsts(df, searches).join(raised, ["search_id", "cve_id"], "left_anti"), epoch)
 
-    return (
-        search_firsts(read_landed(spark, landing), searches)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(per_batch)
-    )
+    return read_landed(spark, landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
 
 
 def search_alerts_result(spark: SparkSession, searches: DataFrame, sink: EpochSink) -> DataFrame:
