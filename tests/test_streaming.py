@@ -4,10 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from rows import bronze
+from rows import AS_OF, bronze
 from vulnlake.functions import entry_key
 from vulnlake.operators.explore import search_catalog
-from vulnlake.operators.silver import catalog_rows
+from vulnlake.operators.silver import build_silver, catalog_rows
 from vulnlake.plans import stream_jobs
 from vulnlake.plans.jobs import feed, release_table, saved_searches
 from vulnlake.sources.storage import join_path, new_work_dir, path_exists
@@ -71,3 +71,14 @@ def test_search_alerts_are_remembered_by_their_results(spark):
     found = q.search_alerts_result(spark, searches, sink).select("search_id", "cve_id", "line_no").collect()
     assert sorted(map(tuple, found)) == [(1, "CVE-2024-0001", 1), (1, "CVE-2024-0002", 4)]
     assert not path_exists(spark, f"{root}/checkpoint/state")
+
+
+def test_live_silver_keeps_no_rows_in_memory(spark, monkeypatch):
+    root, kept = new_work_dir(spark, "test-live-silver"), []
+    lines = bronze(spark, [{"dueDate": None}, {"dateAdded": "2024-02-01"}, {"vendorProject": None}, {"vendorProject": None}])
+    monkeypatch.setattr(type(lines), "persist", lambda df, *_: kept.append(df) or df)
+    land(lines, f"{root}/landing")
+    rows, stats = EpochSink(f"{root}/rows"), EpochSink(f"{root}/stats")
+    run_available(q.silver_append_writer(spark, f"{root}/landing", f"{root}/checkpoint", rows, stats, AS_OF))
+    assert sorted(map(str, q.live_silver(spark, rows, stats).collect())) == sorted(map(str, build_silver(lines, AS_OF).collect()))
+    assert not kept

@@ -224,14 +224,13 @@ VENDOR_STATS_SCHEMA = "vendor string, days_since_added int, due_n bigint, due_su
 
 def silver_append_writer(spark: SparkSession, landing: str, checkpoint: str, rows_sink: EpochSink,
                          stats_sink: EpochSink, as_of: date = DEFAULT_AS_OF) -> DataStreamWriter:
-    """Per micro-batch: append the rows' row-level features, and their (vendor, age) statistics."""
+    """Per micro-batch: append the rows' row-level features, and their (vendor, age) statistics.
+
+    The statistics are taken from the rows as written, of which they read three columns.
+    """
     def per_batch(df: DataFrame, epoch: int) -> None:
-        enriched = catalog_rows(df, as_of).persist()
-        try:
-            rows_sink.write(enriched.select(*ROW_FEATURE_COLUMNS), epoch)
-            stats_sink.write(vendor_age_stats(enriched), epoch)
-        finally:
-            enriched.unpersist()
+        written = rows_sink.write(catalog_rows(df, as_of).select(*ROW_FEATURE_COLUMNS), epoch)
+        stats_sink.write(vendor_age_stats(spark.read.schema(ROW_FEATURE_SCHEMA).parquet(written)), epoch)
 
     return read_landed(spark, landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
 
