@@ -58,3 +58,11 @@ def test_exports_agree_with_filters_and_searches(spark, data_root):
     assert found.where("search_id is null").drop("search_id").exceptAll(kept).count() == 0
     assert found.count() == kept.count() + narrowed.count()
     assert found.where("search_id is not null").exceptAll(narrowed).count() == 0
+
+
+def test_exported_files_stay_small(spark):
+    catalog = catalog_rows(bronze(spark, [{} for _ in range(10)]), AS_OF).coalesce(1)
+    views = spark.createDataFrame([(1, "ann", None, None, "all", None)], VIEWS)
+    found = export_views(catalog, views, spark.createDataFrame([], SEARCHES), new_work_dir(spark, "test-file-sizes"), AS_OF, rows_per_file=3)
+    assert found.count() == 10
+    assert found.groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0] <= 3
