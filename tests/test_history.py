@@ -183,3 +183,15 @@ def test_only_keys_with_many_rows_are_cut(spark):
     rows = spark.createDataFrame([("a", 1, i) for i in range(5)] + [("b", 1, 9), ("b", 2, 10)], "k string, release_id bigint, line_no bigint")
     found = sequence.in_blocks(rows, ["k"], block_lines=3).orderBy("line_no").collect()
     assert [r["block"] and tuple(r["block"]) for r in found] == [(1, 0)] * 3 + [(1, 1)] * 2 + [None] * 2
+
+
+def test_rows_are_scored_once(spark):
+    scored_rows = spark.sparkContext.accumulator(0)
+
+    def score(i):
+        scored_rows.add(1)
+        return i / 40
+
+    scored = spark.range(40).select(F.udf(score, "double")("id").alias("p_known"), F.lit(1.0).alias("label"), F.col("id").alias("line_no"))
+    assert model.calibration(scored, new_work_dir(spark, "test-scores")).count() == 10
+    assert scored_rows.value == 40

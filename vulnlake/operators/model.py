@@ -96,7 +96,10 @@ def calibration(scored: DataFrame, folder: str, parts: int = 10) -> DataFrame:
     ``scored`` has (p_known, label, line_no); ``folder`` is a new one for the ranked rows. The first parts
     hold one row more if the count can't be divided evenly. Parts without rows are left out.
     """
-    ranked = global_ranks(scored.select("p_known", "label", "line_no"), ["p_known", "line_no"], folder)
+    # Ranges are dealt after a first look at the values, so rows are scored once and stored.
+    scored.select("p_known", "label", "line_no").write.parquet(f"{folder}/scores")
+    stored = scored.sparkSession.read.parquet(f"{folder}/scores")
+    ranked = global_ranks(stored, ["p_known", "line_no"], f"{folder}/ranges")
     size, more = F.floor(F.col("rows") / parts), F.col("rows") % parts
     in_larger = F.col("rank") < more * (size + 1)
     part = F.when(in_larger, F.floor(F.col("rank") / (size + 1))).otherwise(
