@@ -142,3 +142,8 @@ def test_validation_rules(spark):
     got = sorted((r["line_no"], r["rule"]) for r in quarantine(with_broken_rules(bronze(spark, rows))).collect())
     assert got == [(2, "cve_id"), (3, "cve_id"), (4, "cve_id"), (5, "due_date"), (6, "ransomware"),
                    (7, "ransomware"), (7, "vendor")]
+
+
+def test_catalog_rows_are_not_sorted_for_the_vendor_columns(spark):
+    plan = build_silver(bronze(spark, [{}, {"vendorProject": None}]))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

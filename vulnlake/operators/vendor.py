@@ -4,8 +4,8 @@ A window partitioned by vendor would send all rows of a vendor to one task, and
 can hold a large share of the catalog. Both features depend on a row only through
 ``(vendor, days_since_added)``, so they are computed on the pre-aggregated
 ``(vendor, age)`` table (partial aggregation happens before the shuffle) and joined back on
-that pair, which spreads even the largest vendor across many join keys. Adaptive execution
-broadcasts the small side when its measured size allows, and otherwise sort-merges it.
+that pair, which spreads even the largest vendor across many join keys. The small side is hashed,
+so the wide catalog rows are never sorted for the join, nor spilled by such a sort.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def vendor_features_from_stats(stats: DataFrame) -> DataFrame:
 def with_vendor_features(df: DataFrame) -> DataFrame:
     """Attach both vendor features to every row; a null vendor gets nulls."""
     features = vendor_features_from_stats(vendor_age_stats(df))
-    return df.join(features, on=["vendor", "days_since_added"], how="left")
+    return df.join(features.hint("shuffle_hash"), on=["vendor", "days_since_added"], how="left")
 
 
 def vendor_avg_deadline(df: DataFrame) -> DataFrame:
