@@ -1,10 +1,13 @@
 """Refreshing the layers from CSV release files. All catalog entries here are made up for the tests."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
 from vulnlake.plans import lake_jobs, layers
 from vulnlake.sources.catalog import CATALOG_FIELDS
+from vulnlake.sources.release_files import read_release_files
 from vulnlake.sources.storage import lake_root
 
 HEADER = ",".join(CATALOG_FIELDS)
@@ -49,6 +52,20 @@ def test_layers_hold_what_the_files_hold(spark, tmp_path):
     assert again.agg(F.max("line_no"), F.count("*")).first() == (5, 5)
 
 
+def test_compressed_files_are_read_without_moving_their_records(spark, tmp_path):
+    folder = deliver(tmp_path / "in", r202401091=FIRST)
+    (tmp_path / "in" / "release_id=202402061").mkdir()
+    (tmp_path / "in" / "release_id=202402061" / "catalog.csv.gz").write_bytes(gzip.compress(SECOND.encode("utf-8")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        lines = read_release_files(spark, folder, str(tmp_path / "staging"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert [(r["line_no"], r["cveID"][-1]) for r in lines.orderBy("line_no").collect()] == [(1, "1"), (2, "2"), (3, "2"), (4, "3")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
+
+
 @pytest.mark.parametrize("text", [HEADER.replace("dueDate,", "") + "\n", "", "CVE-2024-0001,Acme\n"])
 def test_a_file_without_the_catalog_fields_fails(spark, tmp_path, text):
     folder = deliver(tmp_path / "in", r202401091=FIRST, r202402061=text)

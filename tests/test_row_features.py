@@ -3,7 +3,9 @@
 import pytest
 
 from rows import AS_OF, added_days_ago, bronze
+from vulnlake.operators.features import standardize_columns
 from vulnlake.operators.silver import build_silver, catalog_rows
+from vulnlake.operators.vendor import frequent_vendors
 
 
 def _rows(spark, rows):
@@ -147,3 +149,16 @@ def test_validation_rules(spark):
 def test_catalog_rows_are_not_sorted_for_the_vendor_columns(spark):
     plan = build_silver(bronze(spark, [{}, {"vendorProject": None}]))._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_of_frequent_vendors_get_the_same_vendor_columns(spark):
+    rows = bronze(spark, [
+        {"vendorProject": vendor, "dateAdded": added_days_ago(days), "dueDate": due}
+        for vendor, days in (("V", 9), ("V", 9), ("V", 40), ("V", 70), ("W", 9), ("W", 9), ("W", 12), ("X", 5), (None, 5))
+        for due in (None, "2026-07-20")
+    ])
+    frequent = frequent_vendors(standardize_columns(rows), k=2)
+    assert frequent == ["V", "W"] and frequent_vendors(standardize_columns(rows), k=2, most_days=2) == ["W", "X"]
+    wanted = sorted(map(str, build_silver(rows, AS_OF).collect()))
+    assert sorted(map(str, build_silver(rows, AS_OF, frequent).collect())) == wanted
+    assert sorted(map(str, build_silver(rows, AS_OF, ["V", "W", "X"]).collect())) == wanted

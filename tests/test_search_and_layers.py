@@ -70,6 +70,15 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert back == sorted((i, v) for i, v in enumerate(values))
 
 
+def test_partitions_are_written_whole_without_a_sort(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    numbers = spark.range(0, 1000, 1, 1).withColumn("part", F.col("id") % 70)  # more folders than one task keeps open
+    path = publish(numbers, new_work_dir(spark, "test-parts"), partition_by=["part"])
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, numbers.collect()))
+    assert spark.conf.get(key, None) == before
+
+
 def test_refresh_then_read_layers(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     lake = new_work_dir(spark, "test-lake")

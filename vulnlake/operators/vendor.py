@@ -6,10 +6,15 @@ can hold a large share of the catalog. Both features depend on a row only throug
 ``(vendor, age)`` table (partial aggregation happens before the shuffle) and joined back on
 that pair, which spreads even the largest vendor across many join keys. The small side is hashed,
 so the wide catalog rows are never sorted for the join, nor spilled by such a sort.
+
+A few vendors hold most of a catalog. When they are named, their features are sent to the rows, and only
+the rows of all other vendors are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,10 +57,29 @@ def vendor_features_from_stats(stats: DataFrame) -> DataFrame:
     )
 
 
-def with_vendor_features(df: DataFrame) -> DataFrame:
-    """Attach both vendor features to every row; a null vendor gets nulls."""
+def frequent_vendors(df: DataFrame, k: int = 50, most_days: int = 4000) -> list[str]:
+    """The ``k`` vendors with most rows, leaving out any with rows of more than ``most_days`` days.
+
+    Both limits bound the features that ``with_vendor_features`` sends to the rows of these vendors.
+    """
+    per_day = df.where(F.col("vendor").isNotNull()).groupBy("vendor", "date_added").agg(F.count(F.lit(1)).alias("rows"))
+    vendors = per_day.groupBy("vendor").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("days"))
+    top = vendors.where(F.col("days") <= most_days).orderBy(F.col("rows").desc(), "vendor").limit(k)
+    return [row["vendor"] for row in top.collect()]
+
+
+def with_vendor_features(df: DataFrame, frequent: Sequence[str] = ()) -> DataFrame:
+    """Attach both vendor features to every row; a null vendor gets nulls.
+
+    Rows of the ``frequent`` vendors and those without a vendor are not shuffled; the result is the same.
+    """
     features = vendor_features_from_stats(vendor_age_stats(df))
-    return df.join(features.hint("shuffle_hash"), on=["vendor", "days_since_added"], how="left")
+    keys = ["vendor", "days_since_added"]
+    if not frequent:
+        return df.join(features.hint("shuffle_hash"), on=keys, how="left")
+    named = F.col("vendor").isin(*frequent)
+    in_place = df.where(F.coalesce(named, F.lit(True))).join(F.broadcast(features.where(named)), on=keys, how="left")
+    return in_place.unionByName(df.where(~named).join(features.where(~named).hint("shuffle_hash"), on=keys, how="left"))
 
 
 def vendor_avg_deadline(df: DataFrame) -> DataFrame:

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from vulnlake import DEFAULT_AS_OF
 from vulnlake.operators.explore import search_rows
+from vulnlake.operators.features import standardize_columns
 from vulnlake.operators.gold import gold_views
 from vulnlake.operators.releases import passing_rows, quarantine, rule_counts, with_broken_rules
 from vulnlake.operators.reports import reports
 from vulnlake.operators.silver import DISPLAY_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, build_silver
 from vulnlake.operators.stats import ingest_summary
+from vulnlake.operators.vendor import frequent_vendors
 from vulnlake.sources.catalog import BRONZE_COLUMNS, BRONZE_SCHEMA, read_feed
 from vulnlake.sources.release_files import read_release_files
 from vulnlake.sources.sinks import CSV_OPTIONS, read_csv
-from vulnlake.sources.storage import current_version, join_path, list_children, new_version_name, publish
+from vulnlake.sources.storage import COMPACT, current_version, join_path, list_children, new_version_name, publish
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +81,7 @@ def reports_dir(lake: str) -> str:
 
 def write_bronze(bronze: DataFrame, lake: str) -> str:
     """Publish a new bronze snapshot (every delivered line, unchanged)."""
-    return publish(bronze.select(*BRONZE_COLUMNS), bronze_dir(lake))
+    return publish(bronze.select(*BRONZE_COLUMNS), bronze_dir(lake), options=COMPACT)
 
 
 def read_bronze(spark: SparkSession, lake: str) -> DataFrame:
@@ -130,13 +132,14 @@ def silver_date(spark: SparkSession, lake: str) -> date | None:
 def silver_build(spark: SparkSession, lake: str, as_of: date = DEFAULT_AS_OF, validated: bool = False) -> DataFrame:
     """Enrich the current bronze snapshot into a new silver version, partitioned by year added.
 
-    Rows are rebalanced by year before the write, so each task writes one year instead of one small
-    file per year; adaptive execution splits a large year. With ``validated``, only the rows that
-    ``validate_and_quarantine`` passed on are enriched.
+    Most rows are written where they were read, without a shuffle: only those of less frequent vendors
+    move, to meet their vendor's features. Each task writes a file per year that it has rows of. With
+    ``validated``, only the rows that ``validate_and_quarantine`` passed on are enriched.
     """
     bronze = spark.read.parquet(current_version(spark, join_path(lake, VALIDATED))) if validated else read_bronze(spark, lake)
-    laid_out = build_silver(bronze, as_of).hint("rebalance", "year_added")
-    publish(laid_out, silver_dir(lake), partition_by=["year_added"], version=f"{new_version_name()}-{as_of:%Y%m%d}")
+    silver = build_silver(bronze, as_of, frequent_vendors(standardize_columns(bronze)))
+    publish(silver, silver_dir(lake), partition_by=["year_added"], options=COMPACT,
+            version=f"{new_version_name()}-{as_of:%Y%m%d}")
     return read_silver(spark, lake)
 
 
