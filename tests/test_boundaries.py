@@ -75,9 +75,11 @@ def test_csv_keeps_empty_and_null_apart(spark):
     assert sorted(map(tuple, read_csv(spark, path, "i int, t string").collect())) == [(1, ""), (2, None), (3, " a ")]
 
 
-def test_silver_is_returned_as_stored_and_replaced_by_a_refresh(spark, data_root):
+def test_silver_is_returned_as_stored_and_replaced_by_a_refresh(spark, data_root, tmp_path):
     assert lake_root(spark, "/data") == lake_root(spark, "file:/data") != lake_root(spark, "/other")
-    folder = f"{data_root}/sf0.001"
+    # A path of its own has layers of its own, so other tests don't find silver of another date.
+    (tmp_path / "vuln_feed.parquet").symlink_to(f"{data_root}/sf0.001/vuln_feed.parquet")
+    folder = str(tmp_path)
     older, newer = date(2026, 6, 1), date(2026, 7, 1)
 
     def age(silver):
