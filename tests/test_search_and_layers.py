@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rows import AS_OF, bronze
 from vulnlake.operators import explore
+from vulnlake.operators.features import standardize_columns
+from vulnlake.operators.search import SEARCH_FIELDS, found_rows
 from vulnlake.operators.silver import catalog_rows
 from vulnlake.plans import layers
 from vulnlake.sources.sinks import CSV_OPTIONS, read_csv
@@ -42,6 +44,25 @@ def test_search_semantics(spark):
     assert [(r["search_id"], r["line_no"], r["cve_id"]) for r in errors] == [(4, None, None)]
 
 
+def test_found_texts_lead_to_row_numbers(spark):
+    # Made-up vendors and titles for the test.
+    lines = bronze(spark, [
+        {"line_no": 1}, {"line_no": 1}, {"line_no": 2, "vendorProject": None, "product": None, "vulnerabilityName": "Acme"},
+        {"line_no": 3, "cveID": None, "vendorProject": None, "product": None, "vulnerabilityName": None},
+    ])
+    rows = standardize_columns(lines).select("line_no", *SEARCH_FIELDS)
+    searches = spark.createDataFrame([(1, "acme", False), (1, "acme", False), (2, "(", False), (3, "widget", True), (None, "acme", False)],
+                                     "search_id bigint, pattern string, literal boolean")
+    found = found_rows(rows, searches)
+    hits = [(1, 1), (1, 1), (1, 3), (1, 3), (2, 1)]
+    assert sorted((r["line_no"], r["search_id"]) for r in found.collect()) == hits
+    everything = found_rows(rows, searches, unsearched=True).collect()
+    assert sorted((r["line_no"], r["search_id"] or 0) for r in everything) == sorted([*hits, (1, 0), (1, 0), (2, 0), (3, 0)])
+    assert found_rows(rows.limit(0), searches, unsearched=True).count() == 0
+    # What a text's join and the grouping after it hold of a row is its number.
+    assert "HashAggregate(keys=[row#" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_saved_search_counts_match_python_regex(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     from vulnlake.plans.jobs import saved_searches, standardized
