@@ -10,7 +10,7 @@ from rows import AS_OF, bronze
 from vulnlake.operators import explore
 from vulnlake.operators.features import standardize_columns
 from vulnlake.operators.search import SEARCH_FIELDS, found_rows
-from vulnlake.operators.silver import catalog_rows
+from vulnlake.operators.silver import DISPLAY_COLUMNS, catalog_rows
 from vulnlake.plans import layers
 from vulnlake.sources.sinks import CSV_OPTIONS, read_csv
 from vulnlake.sources.storage import new_work_dir, publish
@@ -42,6 +42,8 @@ def test_search_semantics(spark):
     hits = explore.search_catalog(rows, searches)
     errors = hits.where("error").collect()
     assert [(r["search_id"], r["line_no"], r["cve_id"]) for r in errors] == [(4, None, None)]
+    stored = {name for path in hits.inputFiles() for name in spark.read.parquet(path).columns}
+    assert stored == {"row", "text", "line_no", *DISPLAY_COLUMNS}
 
 
 def test_found_texts_lead_to_row_numbers(spark):

search_catalog: search rows of the display columns only

Symptom: The catalog search spilled to disk, and the searched rows were written down with columns that the result doesn't have.
Evidence: Over 1.2 million lines with 2 GB of memory it spilled 6,306 MB from memory (811 MB on disk) and shuffled 802 MB. Matching found texts to row numbers brought that to 1,704 MB (185 MB on disk) and 330 MB, but 206 MB were written, descriptions and notes included.
Fix: The search gets the line number and the display columns only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1822 -> 1154 s, shuffle 8.85 -> 3.43 GB, spill 0.37 -> 0.14 GB, read 1.39 -> 1.64 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 377 -> 503 MB; at 6 GB of input CPU 9119 -> 5354 s, shuffle 51.44 -> 19.80 GB, spill 31.92 -> 0.76 GB, read 8.42 -> 10.07 GB, longest task 64 -> 32 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 1566 -> 1060 s, shuffle 8.97 -> 3.42 GB, spill 0.58 -> 0.14 GB, read 1.38 -> 1.63 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 612 -> 503 MB.

@@ -186,7 +186,7 @@ def match_text(regex_text: str, fields: Sequence[str] = SEARCH_FIELDS) -> Column
 
 def search_catalog(silver: DataFrame, searches: DataFrame) -> DataFrame:
     """Every saved search's matching rows with the display columns; an invalid pattern gives one error row."""
-    hits = found_rows(silver, searches).select(
+    hits = found_rows(silver.select("line_no", *DISPLAY_COLUMNS), searches).select(
         "search_id", "line_no", F.lit(False).alias("error"), *DISPLAY_COLUMNS
     )
     errors = checked_searches(searches).where(F.col("error")).select(
